@@ -1,0 +1,17 @@
+"""Size checks in front of broadcast joins."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
+    """Mark ``df`` for broadcast only after checking it holds at most ``max_rows``.
+
+    Beyond the bound the plain DataFrame is returned and Spark plans a shuffle
+    join (with AQE skew handling). The check is one bounded count on the small
+    side: it stops reading after ``max_rows + 1`` rows.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df

@@ -79,10 +79,10 @@ def ordinal_within(df: DataFrame, group_cols: Sequence[str], order_col: str, nam
     per_bucket = with_b.groupBy(*g, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
     w = Window.partitionBy(*g).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_bucket.select(*g, "_bucket", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_off"))
-    ranked = with_b.withColumn("_r", F.row_number().over(
+    ranked = with_b.withColumn("_rank_in_bucket", F.row_number().over(
         Window.partitionBy(*g, "_bucket").orderBy(order_col)))
     out = _join_summary(ranked, offsets, g + ["_bucket"])
-    return out.withColumn(name, (F.col("_off") + F.col("_r")).cast("bigint")).drop("_bucket", "_off", "_r")
+    return out.withColumn(name, (F.col("_off") + F.col("_rank_in_bucket")).cast("bigint")).drop("_bucket", "_off", "_rank_in_bucket")
 
 
 def running_max_before(df: DataFrame, order_col: str, value_col: str, name: str,

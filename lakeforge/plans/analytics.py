@@ -268,3 +268,60 @@ def state_registration_summary(spark: SparkSession, base: str) -> DataFrame:
         F.count(F.when(F.col("presence_ch_raw") == 1, 1)).alias("present_day1"),
         _mean(presets.INDEX_COLUMN).alias("mean_capital"),
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL over a ``cleaned`` view (the silver rows); tests compare with it.
+
+CAPITAL_INDEX_BY_STATE_SQL = """
+SELECT CO_UF_ESC, count(*) AS rows, count(CAPITAL_ECONOMICO) AS indexed_rows,
+       avg(CAPITAL_ECONOMICO) AS mean_capital
+FROM cleaned GROUP BY CO_UF_ESC"""
+
+SCORES_BY_INCOME_BAND_SQL = """
+SELECT Q006, count(*) AS rows, avg(NU_NOTA_CN) AS mean_cn, avg(NU_NOTA_CH) AS mean_ch,
+       avg(NU_NOTA_LC) AS mean_lc, avg(NU_NOTA_MT) AS mean_mt, avg(NU_NOTA_REDACAO) AS mean_redacao
+FROM cleaned GROUP BY Q006"""
+
+ESSAY_STATUS_DISTRIBUTION_SQL = """
+SELECT TP_STATUS_REDACAO, count(*) AS rows, avg(NU_NOTA_REDACAO) AS mean_redacao
+FROM cleaned GROUP BY TP_STATUS_REDACAO"""
+
+SCORES_BY_SCHOOL_TYPE_SQL = """
+SELECT TP_ESCOLA, TP_DEPENDENCIA_ADM_ESC, count(*) AS rows, avg(NU_NOTA_MT) AS mean_mt,
+       avg(NU_NOTA_REDACAO) AS mean_redacao
+FROM cleaned GROUP BY TP_ESCOLA, TP_DEPENDENCIA_ADM_ESC"""
+
+PRACTICE_VS_REGULAR_SCORES_SQL = """
+SELECT IN_TREINEIRO, count(*) AS rows, avg(NU_NOTA_CN) AS mean_cn, avg(NU_NOTA_CH) AS mean_ch,
+       avg(NU_NOTA_LC) AS mean_lc, avg(NU_NOTA_MT) AS mean_mt
+FROM cleaned GROUP BY IN_TREINEIRO"""
+
+SCORE_HISTOGRAM_SQL = """
+SELECT subject, CAST(least(floor(score / 50) * 50, 950) AS BIGINT) AS bin_start, count(*) AS rows
+FROM (SELECT 'CN' AS subject, NU_NOTA_CN AS score FROM cleaned UNION ALL
+      SELECT 'CH', NU_NOTA_CH FROM cleaned UNION ALL SELECT 'LC', NU_NOTA_LC FROM cleaned UNION ALL
+      SELECT 'MT', NU_NOTA_MT FROM cleaned UNION ALL SELECT 'REDACAO', NU_NOTA_REDACAO FROM cleaned)
+WHERE score IS NOT NULL GROUP BY 1, 2"""
+
+SCORE_PERCENTILES_BY_STATE_SQL = """
+SELECT CO_UF_ESC, count(*) AS n,
+       quantile_disc(NU_NOTA_MT, 0.25) AS p25, quantile_disc(NU_NOTA_MT, 0.5) AS p50,
+       quantile_disc(NU_NOTA_MT, 0.75) AS p75
+FROM cleaned WHERE CO_UF_ESC IS NOT NULL AND NU_NOTA_MT IS NOT NULL GROUP BY CO_UF_ESC"""
+
+CAPITAL_INDEX_DECILES_SQL = """
+WITH x AS (SELECT CAPITAL_ECONOMICO AS v, NU_NOTA_MT FROM cleaned WHERE CAPITAL_ECONOMICO IS NOT NULL),
+n AS (SELECT count(*) AS total FROM x),
+d AS (SELECT x.*, CAST(floor(10.0 * (SELECT count(*) FROM x y WHERE y.v < x.v) / n.total) + 1 AS BIGINT) AS decile
+      FROM x, n)
+SELECT decile, count(*) AS rows, min(v) AS min_index, max(v) AS max_index, avg(NU_NOTA_MT) AS mean_mt
+FROM d GROUP BY decile"""
+
+ATTENDANCE_BY_SUBJECT_SQL = """
+WITH s AS (SELECT 'CN' AS subject, TP_PRESENCA_CN AS attendance FROM cleaned UNION ALL
+           SELECT 'CH', TP_PRESENCA_CH FROM cleaned UNION ALL SELECT 'LC', TP_PRESENCA_LC FROM cleaned UNION ALL
+           SELECT 'MT', TP_PRESENCA_MT FROM cleaned)
+SELECT subject, attendance, count(*) AS rows,
+       count(*) / sum(count(*)) OVER (PARTITION BY subject) AS share
+FROM s GROUP BY subject, attendance"""

@@ -61,3 +61,15 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
         spark.sparkContext.setCheckpointDir(base)
         base = spark.sparkContext.getCheckpointDir() or base
     return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to a fresh scratch table and read it back.
+
+    Used where several later steps would otherwise each recompute an expensive
+    input (a text scan with line numbering): the written table cuts the lineage,
+    survives executor loss, and is read back as compressed columnar data.
+    """
+    dst = scratch_dir(spark, name)
+    df.write.mode("overwrite").parquet(dst)
+    return spark.read.parquet(dst)

@@ -143,3 +143,104 @@ def clip_scores(spark: SparkSession, base: str) -> DataFrame:
 def nullify_sentinels(spark: SparkSession, base: str) -> DataFrame:
     """'*' and '.' cells turned into nulls in every text column."""
     return project(ops.nullify_sentinels(registrations(spark, base)), REPORT_COLUMNS)
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL over a view named ``registrations``, written independently of the
+# Spark expressions above; tests compare each query with it.
+
+_SQL_NUMBER = r"[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:inf|infinity))"
+
+
+def _sql_text(s: str) -> str:
+    return "'" + s.replace("'", "''") + "'"
+
+
+def _sql_coerce(c: str, numeric: bool) -> str:
+    if numeric:
+        return f"(CASE WHEN isnan(CAST({c} AS DOUBLE)) THEN NULL ELSE CAST({c} AS DOUBLE) END)"
+    return (f"(CASE WHEN regexp_full_match(trim({c}), '{_SQL_NUMBER}') "
+            f"AND NOT isnan(TRY_CAST(trim({c}) AS DOUBLE)) THEN TRY_CAST(trim({c}) AS DOUBLE) END)")
+
+
+def _sql_clip(c: str, numeric: bool) -> str:
+    x = _sql_coerce(c, numeric)
+    return f"(CASE WHEN {x} IS NULL THEN NULL WHEN {x} < 0 THEN 0.0 WHEN {x} > 1000 THEN 1000.0 ELSE {x} END)"
+
+
+def _sql_decode(c: str, mapping: dict) -> str:
+    numeric = all(isinstance(k, int) for k in mapping)
+    whens = " ".join(f"WHEN {c} = {k if numeric else _sql_text(k)} THEN {_sql_text(v)}" for k, v in mapping.items())
+    return f"(CASE {whens} ELSE {_sql_text(presets.DEFAULT_LABEL)} END)"
+
+
+def _sql_pad(c: str) -> str:
+    s = f"CAST({c} AS VARCHAR)"
+    return (f"(CASE WHEN {c} IS NULL THEN NULL WHEN length({s}) >= 7 THEN {s} "
+            f"WHEN {c} < 0 THEN '-' || lpad(substr({s}, 2), 6, '0') ELSE lpad({s}, 7, '0') END)")
+
+
+def _sql_income(c: str) -> str:
+    whens = " ".join(f"WHEN {c} = '{k}' THEN {v}" for k, v in presets.INCOME_BY_BAND.items())
+    return f"(CASE {whens} END)"
+
+
+def _sql_flag(c: str) -> str:
+    return f"(CASE WHEN {c} IN ('B', 'C', 'D', 'E') THEN 1 ELSE 0 END)"
+
+
+_RAW_TEXT = {"TP_SEXO", "NO_MUNICIPIO_ESC", "SG_UF_ESC", "NU_NOTA_REDACAO", "TX_RESPOSTAS_LC"} | \
+    {q for q in presets.QUESTIONNAIRE if q != "Q005"}
+
+
+def _sql_nullify(c: str) -> str:
+    return f"(CASE WHEN {c} IN ('*', '.') THEN NULL ELSE {c} END)"
+
+
+def _cleaned_sql(order: str = "intended") -> str:
+    exprs = []
+    for c in SILVER_COLUMNS:
+        if c in presets.CODEBOOK:
+            e = _sql_decode(c, presets.CODEBOOK[c])
+        elif c == presets.PLACE_CODE_COLUMN:
+            e = f"substr({_sql_pad(c)}, 3, 4)"
+        elif c == presets.STATE_PART_COLUMN:
+            e = f"substr({_sql_pad(presets.PLACE_CODE_COLUMN)}, 1, 2)"
+        elif c.startswith(presets.SCORE_PREFIX):
+            e = _sql_clip(c, c != "NU_NOTA_REDACAO")
+        elif c == presets.INCOME_COLUMN:
+            e = _sql_income("Q006") if order == "intended" else "CAST(NULL AS BIGINT)"
+        elif c.endswith(presets.FLAG_SUFFIX):
+            e = _sql_flag(c[: -len(presets.FLAG_SUFFIX)])
+        elif c == presets.INDEX_COLUMN:
+            flags = " + ".join(_sql_flag(a) for a in presets.SCORED_ASSETS)
+            income = _sql_income("Q006") if order == "intended" else "NULL"
+            e = f"(CAST({flags} AS DOUBLE) + CAST({income} AS DOUBLE) / 1000.0)"
+        elif c in _RAW_TEXT:
+            e = _sql_nullify(c)
+        else:
+            e = c
+        exprs.append(f"{e} AS {c}")
+    return "SELECT " + ",\n       ".join(exprs) + "\nFROM registrations"
+
+
+SILVER_TRANSFORM_SQL = _cleaned_sql("intended")
+SILVER_TRANSFORM_REFERENCE_ORDER_SQL = _cleaned_sql("reference")
+FATO_PRINCIPAL_SQL = f"SELECT {', '.join(FACT_COLUMNS)} FROM ({SILVER_TRANSFORM_SQL})"
+ITENS_PATRIMONIO_SQL = ("SELECT NU_INSCRICAO, " + ", ".join(_sql_nullify(q) + f" AS {q}" for q in presets.ASSET_QUESTIONS)
+                        + " FROM registrations")
+DECODE_COLUMN_SQL = ("SELECT NU_INSCRICAO, TP_SEXO AS TP_SEXO_RAW, "
+                     f"{_sql_decode('TP_SEXO', presets.CODEBOOK['TP_SEXO'])} AS TP_SEXO FROM registrations")
+INCOME_BAND_VALUE_SQL = f"SELECT NU_INSCRICAO, Q006, {_sql_income('Q006')} AS RENDA_FAMILIAR FROM registrations"
+ASSET_MEMBERSHIP_FLAGS_SQL = ("SELECT NU_INSCRICAO, " + ", ".join(f"{_sql_flag(a)} AS {a}_SCORE" for a in presets.SCORED_ASSETS)
+                              + " FROM registrations")
+ASSET_ROW_SUM_SQL = ("SELECT NU_INSCRICAO, " + " + ".join(_sql_flag(a) for a in presets.SCORED_ASSETS)
+                     + " AS ASSET_COUNT FROM registrations")
+ECONOMIC_CAPITAL_INDEX_SQL = ("SELECT NU_INSCRICAO, RENDA_FAMILIAR, CAPITAL_ECONOMICO FROM ("
+                              + SILVER_TRANSFORM_SQL + ")")
+ZERO_PAD_PLACE_CODE_SQL = f"SELECT NU_INSCRICAO, CO_MUNICIPIO_ESC, {_sql_pad('CO_MUNICIPIO_ESC')} AS PLACE_CODE FROM registrations"
+SPLIT_PLACE_CODE_SQL = "SELECT NU_INSCRICAO, CO_UF_ESC, CO_MUNICIPIO_ESC FROM (" + SILVER_TRANSFORM_SQL + ")"
+COERCE_ESSAY_SCORE_SQL = ("SELECT NU_INSCRICAO, NU_NOTA_REDACAO AS NU_NOTA_REDACAO_RAW, "
+                          f"{_sql_coerce('NU_NOTA_REDACAO', False)} AS NU_NOTA_REDACAO FROM registrations")
+CLIP_SCORES_SQL = ("SELECT NU_INSCRICAO, " + ", ".join(f"{_sql_clip(c, c != 'NU_NOTA_REDACAO')} AS {c}" for c in SCORE_COLUMNS)
+                   + " FROM registrations")

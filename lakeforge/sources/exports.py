@@ -27,13 +27,15 @@ HEADER_BROADCAST_ROWS = 100_000
 
 
 def read_export_lines(spark: SparkSession, path: str | Sequence[str], encoding: str = presets.CSV_ENCODING,
-                      objects: str = "file") -> DataFrame:
+                      objects: str = "file", stage: bool = True) -> DataFrame:
     """Physical lines of export files as (file_name, line_no, line).
 
     ``path`` may be a file, a folder of files or a glob (or a list of them).
     With ``objects="file"`` every file is one export; with ``objects="folder"``
     every folder of part files (as Spark writes them) is one export named after
-    the folder, its parts taken in name order.
+    the folder, its parts taken in name order. With ``stage`` the numbered lines
+    are written once to the shared scratch folder and read back, so classifying
+    and parsing them does not repeat the text scan.
     """
     paths = [path] if isinstance(path, str) else list(path)
     raw = spark.read.option("lineSep", "\n").text(paths)
@@ -54,7 +56,11 @@ def read_export_lines(spark: SparkSession, path: str | Sequence[str], encoding:
         F.monotonically_increasing_id().alias("_seq"),
     )
     numbered = with_line_numbers(scanned, "_object", "_split", "_seq", "line_no")
-    return numbered.select("file_name", "line_no", "line")
+    out = numbered.select("file_name", "line_no", "line")
+    if stage:
+        from lakeforge.plans.common import materialize
+        out = materialize(spark, out, "export_lines")
+    return out
 
 
 def field_count(line: F.Column, sep: str = presets.CSV_SEPARATOR) -> F.Column:

@@ -122,3 +122,57 @@ def stale_silver(listing: DataFrame, bucket: str = LAKE_BUCKET, silver_base: str
 def stale_silver_outputs(spark: SparkSession, base: str) -> DataFrame:
     """Silver outputs with no current bronze chunk behind them."""
     return stale_silver(lake_objects(spark, base))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL over a view named ``lake_objects``; tests compare with it.
+
+_CURRENT_SQL = """(SELECT DISTINCT ON (object_id) * FROM lake_objects WHERE deleted_at IS NULL
+                  AND bucket = 'exam-lake-dev')"""
+
+CURRENT_LAKE_OBJECTS_SQL = """
+SELECT bucket, object_name, arg_max(object_id, object_id) AS object_id,
+       arg_max(size_bytes, object_id) AS size_bytes, arg_max(updated_at, object_id) AS updated_at
+FROM lake_objects WHERE deleted_at IS NULL GROUP BY bucket, object_name"""
+
+LAKE_FOLDER_INVENTORY_SQL = """
+SELECT bucket, CASE WHEN strpos(object_name, '/') = 0 THEN ''
+                    ELSE regexp_extract(object_name, '^(.*)/[^/]*$', 1) END AS folder,
+       count(*) AS objects, sum(size_bytes) AS total_bytes, min(updated_at) AS first_update,
+       max(updated_at) AS last_update
+FROM (SELECT DISTINCT ON (object_id) * FROM lake_objects WHERE deleted_at IS NULL)
+WHERE NOT ends_with(object_name, '/') GROUP BY 1, 2"""
+
+GOLD_FOLDER_PLAN_SQL = f"""
+SELECT split_part(substr(object_name, 16), '/', 1) AS table_name, object_name, size_bytes
+FROM {_CURRENT_SQL}
+WHERE starts_with(object_name, 'silver/parquet/') AND ends_with(object_name, '.parquet')
+  AND strpos(substr(object_name, 16), '/') > 0"""
+
+BRONZE_CHUNK_LISTING_SQL = f"""
+SELECT object_name, replace(split_part(object_name, '/', -1), '.parquet', '') AS stem,
+       TRY_CAST(regexp_extract(object_name, '^bronze/parquet/MICRODADOS_2023_chunk_([0-9]+)', 1) AS BIGINT)
+         AS chunk_number, size_bytes
+FROM {_CURRENT_SQL}
+WHERE starts_with(object_name, 'bronze/parquet/MICRODADOS_2023_chunk_') AND ends_with(object_name, '.parquet')"""
+
+STALE_SILVER_OUTPUTS_SQL = f"""
+WITH outs AS (
+  SELECT object_name, regexp_extract(object_name, '^silver/parquet/([^/]+)/', 1) AS group_name,
+         regexp_extract(object_name, '^silver/parquet/[^/]+/([^/]+)\\.parquet$', 1) AS file_stem, updated_at
+  FROM {_CURRENT_SQL}
+  WHERE regexp_full_match(object_name, 'silver/parquet/(fato_principal|itens_patrimonio)/[^/]+\\.parquet')),
+named AS (
+  SELECT *, left(file_stem, length(file_stem) - length(group_name) - 1) AS source_stem FROM outs
+  WHERE ends_with(file_stem, '_' || group_name)),
+stems AS ({BRONZE_CHUNK_LISTING_SQL})
+SELECT object_name, group_name, source_stem, updated_at FROM named
+WHERE source_stem NOT IN (SELECT stem FROM stems)"""
+
+LATE_LAKE_ARRIVALS_SQL = """
+WITH d AS (SELECT DISTINCT ON (object_id) object_id, object_name, updated_at FROM lake_objects),
+s AS (SELECT *, max(updated_at) OVER (ORDER BY object_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+                AS seen FROM d)
+SELECT object_id, object_name, updated_at,
+       (epoch_us(seen) - epoch_us(updated_at)) / 3600000000.0 AS lag_hours
+FROM s WHERE (epoch_us(seen) - epoch_us(updated_at)) / 3600000000.0 > 1"""

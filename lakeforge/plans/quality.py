@@ -251,3 +251,27 @@ def dedupe_registrations(spark: SparkSession, base: str) -> DataFrame:
     out = scratch_dir(spark, "registrations_dedup")
     last.write.mode("overwrite").parquet(out)
     return project(spark.read.parquet(out), REPORT_COLUMNS)
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL over views of the given tables; tests compare with it.
+
+MUNICIPALITY_CODE_CHECK_SQL = """
+SELECT r.CO_MUNICIPIO_ESC, count(*) AS rows, bool_or(m.CO_MUNICIPIO IS NOT NULL) AS in_reference,
+       substr(CASE WHEN length(CAST(r.CO_MUNICIPIO_ESC AS VARCHAR)) >= 7 THEN CAST(r.CO_MUNICIPIO_ESC AS VARCHAR)
+                   ELSE lpad(CAST(r.CO_MUNICIPIO_ESC AS VARCHAR), 7, '0') END, 1, 2) AS state_part
+FROM registrations r LEFT JOIN municipalities m ON r.CO_MUNICIPIO_ESC = m.CO_MUNICIPIO
+WHERE r.CO_MUNICIPIO_ESC IS NOT NULL GROUP BY r.CO_MUNICIPIO_ESC"""
+
+MUNICIPALITY_ENRICHMENT_SQL = """
+SELECT r.NU_INSCRICAO, r.CO_MUNICIPIO_ESC, m.NO_MUNICIPIO, m.SG_UF, r.NO_MUNICIPIO_ESC = m.NO_MUNICIPIO AS name_matches
+FROM registrations r LEFT JOIN municipalities m ON r.CO_MUNICIPIO_ESC = m.CO_MUNICIPIO"""
+
+DICTIONARY_CONFLICTS_SQL = """
+SELECT variable, trim(code, ' ') AS code, list_sort(list_distinct(list(label))) AS labels, count(*) AS entries
+FROM codebook_entries GROUP BY variable, trim(code, ' ')
+HAVING count(DISTINCT label) >= 2"""
+
+APPROX_DISTINCT_EXACT_SQL = """
+SELECT CO_MUNICIPIO_ESC, count(DISTINCT NU_INSCRICAO) AS registrations
+FROM registrations WHERE CO_MUNICIPIO_ESC IS NOT NULL GROUP BY 1"""

@@ -325,3 +325,24 @@ WITH s AS (SELECT 'CN' AS subject, TP_PRESENCA_CN AS attendance FROM cleaned UNI
 SELECT subject, attendance, count(*) AS rows,
        count(*) / sum(count(*)) OVER (PARTITION BY subject) AS share
 FROM s GROUP BY subject, attendance"""
+
+
+def _with_cleaned(sql: str) -> str:
+    """Make a statement over ``cleaned`` self-contained by defining it as a CTE."""
+    from lakeforge.plans.registrations import SILVER_TRANSFORM_SQL
+    body = sql.strip()
+    cte = f"cleaned AS ({SILVER_TRANSFORM_SQL})"
+    if body.upper().startswith("WITH "):
+        return f"WITH {cte}, " + body[5:]
+    return f"WITH {cte}\n{body}"
+
+
+CAPITAL_INDEX_BY_STATE_SQL = _with_cleaned(CAPITAL_INDEX_BY_STATE_SQL)
+SCORES_BY_INCOME_BAND_SQL = _with_cleaned(SCORES_BY_INCOME_BAND_SQL)
+ESSAY_STATUS_DISTRIBUTION_SQL = _with_cleaned(ESSAY_STATUS_DISTRIBUTION_SQL)
+SCORES_BY_SCHOOL_TYPE_SQL = _with_cleaned(SCORES_BY_SCHOOL_TYPE_SQL)
+PRACTICE_VS_REGULAR_SCORES_SQL = _with_cleaned(PRACTICE_VS_REGULAR_SCORES_SQL)
+SCORE_HISTOGRAM_SQL = _with_cleaned(SCORE_HISTOGRAM_SQL)
+SCORE_PERCENTILES_BY_STATE_SQL = _with_cleaned(SCORE_PERCENTILES_BY_STATE_SQL)
+CAPITAL_INDEX_DECILES_SQL = _with_cleaned(CAPITAL_INDEX_DECILES_SQL)
+ATTENDANCE_BY_SUBJECT_SQL = _with_cleaned(ATTENDANCE_BY_SUBJECT_SQL)

@@ -61,7 +61,7 @@ def head_export(spark: SparkSession, lines: DataFrame, schema: T.StructType | No
                             f"{dst.rstrip('/')}/amostra.parquet")
     if csv:
         files.export_csv(spark, head.select(*[F.col(f"`{c}`") for c in names]),
-                         f"{dst.rstrip('/')}/amostra_amostra.csv")
+                         f"{dst.rstrip('/')}/head_amostra.csv")
     return spark.read.parquet(f"{dst.rstrip('/')}/amostra.parquet")
 
 

@@ -51,16 +51,15 @@ def water_fill(sizes: DataFrame, share: float = 1.0, max_epochs: int = 3) -> Dat
     words per unit of weight. That level rises while sources fill up and falls
     afterwards, so the highest is the final one.
     """
-    limit = F.col("source_size") * max_epochs
-    usable = sizes.filter((F.col("source_size") > 0) & (F.col("weight") > 0))
-    by_fill = Window.orderBy(limit / F.col("weight"), F.col("source").asc_nulls_last())
+    limit, everything = F.col("source_size") * max_epochs, Window.partitionBy()
+    usable = (F.col("source_size") > 0) & (F.col("weight") > 0)
+    by_fill = Window.orderBy(F.when(usable, limit / F.col("weight")).asc_nulls_last(), F.col("source").asc_nulls_last())
     full = F.coalesce(F.sum(limit).over(by_fill.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    rest = F.sum("weight").over(by_fill.rowsBetween(0, Window.unboundedFollowing))
-    total = sizes.agg(F.sum("source_size").alias("total"))
-    level = (usable.select(full.alias("full"), rest.alias("rest")).crossJoin(F.broadcast(total))
-             .agg(F.max((F.col("total") * share - F.col("full")) / F.col("rest")).alias("level")))
-    target = F.least(limit.cast("double"), F.col("weight") * F.coalesce(F.col("level"), F.lit(0.0)))
-    return sizes.crossJoin(F.broadcast(level)).withColumn("target", F.greatest(target, F.lit(0.0))).drop("level")
+    rest = F.sum(F.when(usable, F.col("weight"))).over(by_fill.rowsBetween(0, Window.unboundedFollowing))
+    level = F.when(usable, (F.sum("source_size").over(everything) * share - full) / rest)
+    target = F.least(limit, F.col("weight") * F.col("level"))
+    return (sizes.withColumn("level", level).withColumn("level", F.max("level").over(everything))
+            .withColumn("target", F.greatest(F.coalesce(target, F.lit(0.0)), F.lit(0.0))).drop("level"))
 
 
 def plan_mix(measured: DataFrame, share: float = 1.0, max_epochs: int = 3,

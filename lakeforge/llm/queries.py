@@ -6,10 +6,12 @@ parameters and reduce the results to columns that can be compared between runs.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeforge.llm import mixing, quality_classifier, quality_rules, secrets
+from lakeforge.llm import chat, mixing, near_duplicates, packing, quality_classifier, quality_rules, secrets
 from lakeforge.plans.common import materialize
 from lakeforge.sources.tables import read_table
 
@@ -69,3 +71,22 @@ def graded_quality(spark: SparkSession, base: str) -> DataFrame:
     model = quality_classifier.train(docs, grades(read_table(spark, base, "labels")), N_GRADES)
     return (quality_classifier.rate(docs, model, wanted=N_GRADES - 1)
             .withColumn("kept", F.col("p_wanted") >= 0.5))
+
+
+def packed_tokens(spark: SparkSession, base: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Token ids of all documents in rows of fixed length; see ``packing``.
+
+    ``tokenizer_dir`` holds the rank file and defaults to the variable TOKENIZER_DIR.
+    """
+    ranks = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    return packing.pack_documents(read_table(spark, base, "documents"), ranks)
+
+
+def formatted_chats(spark: SparkSession, base: str) -> DataFrame:
+    """All conversations with repaired roles, rendered for training."""
+    return chat.format_chats(read_table(spark, base, "conversations"))
+
+
+def near_duplicate_groups(spark: SparkSession, base: str) -> DataFrame:
+    """Size of every document's shingle set and the smallest id among its near duplicates."""
+    return near_duplicates.group_documents(read_table(spark, base, "documents"))

@@ -13,19 +13,16 @@ document and offset that every segment comes from.
 
 from __future__ import annotations
 
-import base64
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeforge.llm.tokenizer import encoding, read_rank_file
 from lakeforge.llm.words import slices
 
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 BLOCK_TOKENS = 1 << 21
 ROW_TOKENS = 2048
 
@@ -33,19 +30,6 @@ PACKED = ("ids binary, n_tokens int, cumulative_lengths array<int>, position_res
           "doc_ids array<{}>, doc_offsets array<long>")
 
 
-def read_ranks(path: str) -> bytes:
-    """The content of a rank file: a base64 token and its id on every line."""
-    with open(path, "rb") as file:
-        return file.read()
-
-
-@lru_cache(maxsize=1)
-def _encoding(ranks: bytes) -> tiktoken.Encoding:
-    pairs = (line.split() for line in ranks.splitlines() if line)
-    return tiktoken.Encoding("corpus", pat_str=PATTERN, special_tokens={},
-                             mergeable_ranks={base64.b64decode(a): int(b) for a, b in pairs})
-
-
 class RoomTree:
     """A segment tree over amounts of room: how many open rows have each."""
 
@@ -110,12 +94,12 @@ def pack_documents(docs: DataFrame, rank_file: str, row_tokens: int = ROW_TOKENS
     document, in order of their offset, give back all its ids. Null and empty
     texts have no ids and so no segment. ``rank_file`` is read on the driver.
     """
-    ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(rank_file))
+    ranks = docs.sparkSession.sparkContext.broadcast(read_rank_file(rank_file))
     source = docs.select(F.col(f"`{doc_id}`").alias("doc_id"), F.col(f"`{text}`").cast("string").alias("text"))
     id_type = source.schema["doc_id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding, ids, tokens, held = _encoding(ranks.value), [], [], 0
+        encode, ids, tokens, held = encoding(ranks.value).encode_to_numpy, [], [], 0
         schema = None
 
         def flush():
@@ -130,7 +114,7 @@ def pack_documents(docs: DataFrame, rank_file: str, row_tokens: int = ROW_TOKENS
                 ("doc_offsets", pa.list_(pa.int64()))])
             for key, t in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist()):
                 ids.append(key)
-                tokens.append(encoding.encode_to_numpy(t or "", disallowed_special=()))
+                tokens.append(encode(t or "", disallowed_special=()))
                 held += len(tokens[-1])
                 if held >= BLOCK_TOKENS:
                     yield from flush()

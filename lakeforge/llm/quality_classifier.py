@@ -148,3 +148,14 @@ def rate(docs: DataFrame, model: OrdinalModel, wanted: int, doc_id: str = "doc_i
     source = docs.select(F.col(f"`{doc_id}`").alias("doc_id"), F.col(f"`{text}`").cast("string").alias("text"))
     kind = source.schema["doc_id"].dataType.simpleString()
     return source.mapInArrow(run, f"doc_id {kind}, expected_grade double, p_wanted double")
+
+
+def select_good(docs: DataFrame, model: OrdinalModel, wanted: int, least: float = 0.5,
+                text: str = "text") -> DataFrame:
+    """The rows of ``docs``, unchanged, whose ``p_wanted`` (see ``rate``) is at least ``least``."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, text):
+            tails = model.tails(*features(part.column(text)))
+            yield part.filter(pa.array(tails[:, wanted - 1] >= least))
+
+    return docs.mapInArrow(run, docs.schema)

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeforge.llm import chat, mixing, near_duplicates, packing, quality_classifier, quality_rules, secrets
+from lakeforge.llm import byte_pairs, chat, language_model, mixing, near_duplicates, packing, quality_classifier, quality_rules, secrets, vector_search
 from lakeforge.plans.common import materialize
 from lakeforge.sources.tables import read_table
 
@@ -73,13 +73,35 @@ def graded_quality(spark: SparkSession, base: str) -> DataFrame:
             .withColumn("kept", F.col("p_wanted") >= 0.5))
 
 
-def packed_tokens(spark: SparkSession, base: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Token ids of all documents in rows of fixed length; see ``packing``.
+def rank_file(tokenizer_dir: str | None = None) -> str:
+    """The ranks of the byte-level vocabulary; the folder defaults to the variable TOKENIZER_DIR."""
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+
+
+def token_round_trip(spark: SparkSession, base: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Number and checksum of every document's token ids, and of the text decoded from them."""
+    docs = read_table(spark, base, "documents")
+    coder = byte_pairs.BytePairs(spark, byte_pairs.read_ranks(rank_file(tokenizer_dir)))
+    coder.learn_common(docs)
+    ids = F.col("ids")
+    return docs.select("doc_id", coder.encode(F.col("text")).alias("ids")).select(
+        "doc_id", F.size(ids).cast("long").alias("n_tokens"), F.sha2(coder.packed(ids), 256).alias("ids_sha256"),
+        F.sha2(coder.decode(ids), 256).alias("decoded_sha256"))
 
-    ``tokenizer_dir`` holds the rank file and defaults to the variable TOKENIZER_DIR.
+
+def text_likelihood(spark: SparkSession, base: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Log-probability of every document by word counts and by the language model.
+
+    Both learn from the documents whose id has a checksum that is not 1 modulo 5.
     """
-    ranks = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    return packing.pack_documents(read_table(spark, base, "documents"), ranks)
+    docs = read_table(spark, base, "documents")
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 5 == 1
+    return language_model.score_documents(docs, held_out, rank_file(tokenizer_dir))
+
+
+def packed_tokens(spark: SparkSession, base: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Token ids of all documents in rows of fixed length; see ``packing``."""
+    return packing.pack_documents(read_table(spark, base, "documents"), rank_file(tokenizer_dir))
 
 
 def formatted_chats(spark: SparkSession, base: str) -> DataFrame:
@@ -90,3 +112,14 @@ def formatted_chats(spark: SparkSession, base: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, base: str) -> DataFrame:
     """Size of every document's shingle set and the smallest id among its near duplicates."""
     return near_duplicates.group_documents(read_table(spark, base, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, base: str) -> DataFrame:
+    """The five best matches of every fiftieth embedding among all others.
+
+    Components are taken in steps of 1/256, so scores are exact integers.
+    """
+    finite = F.forall("embedding", lambda x: F.abs(x) < float("inf"))
+    rows = read_table(spark, base, "embeddings").filter(finite).select(
+        "vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 256)).alias("vector"))
+    return vector_search.nearest(rows, F.col("vec_id") % 50 == 0, k=5)

@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 
 from lakeforge.llm import packing
+from lakeforge.llm.tokenizer import encoding, read_rank_file
 
 
 def test_room_tree_equals_a_scan():
@@ -54,9 +55,9 @@ def test_documents_come_back_whole(spark, rank_file):
         assert r.position_resets == r.cumulative_lengths[:-1]
         for k, (doc, at) in enumerate(zip(r.doc_ids, r.doc_offsets)):
             parts[doc, at] = ids[r.cumulative_lengths[k]:r.cumulative_lengths[k + 1]]
-    encoding = packing._encoding(packing.read_ranks(rank_file))
+    known = encoding(read_rank_file(rank_file))
     back = {}
     for doc, at in sorted(parts):
         back.setdefault(doc, []).extend(parts[doc, at].tolist())
-    assert {d: encoding.decode(ids) for d, ids in back.items()} == {d: t for d, t in texts.items() if t}
+    assert {d: known.decode(ids) for d, ids in back.items()} == {d: t for d, t in texts.items() if t}
     assert packing.pack_documents(docs.limit(0), rank_file).count() == 0

@@ -36,6 +36,7 @@ PERCENT = 80
 BANDS, BAND_ROWS = 32, 4
 BLOCK_WEIGHT = 1 << 20
 SET_WEIGHT = 200
+MARK_WORDS = 1 << 20
 
 _FACTORS = mix(np.arange(1, BANDS * BAND_ROWS + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -81,12 +82,38 @@ def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
              pa.array(bands, pa.list_(pa.int64()))], ["doc_id", "n_shingles", "set_key", "bands"])
 
 
-def _with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in slices(batches, "text"):
-        sets = list(shingle_sets(part.column("text")))
-        yield pa.RecordBatch.from_arrays(
-            [part.column("node"), part.column("area"), pa.array([len(s) + SET_WEIGHT for s in sets], pa.int64()),
-             pa.array([s.tobytes() for s in sets], pa.binary())], ["node", "area", "weight", "shingles"])
+def _marks(nodes: DataFrame) -> np.ndarray:
+    """A bitmap of fixed size with a bit for the hash of every node."""
+    bit = F.xxhash64("node")
+    words = (nodes.groupBy(F.pmod(F.shiftright(bit, 6), F.lit(MARK_WORDS)).alias("word"))
+             .agg(F.bit_or(F.expr("shiftleft(1L, cast(xxhash64(node) & 63 as int))")).alias("bits")).toArrow())
+    out = np.zeros(MARK_WORDS, dtype=np.int64)
+    out[words.column("word").to_numpy()] = words.column("bits").to_numpy()
+    return out
+
+
+def _neighbour_sets(source: DataFrame, areas: DataFrame) -> DataFrame:
+    """Shingle sets of the documents in ``areas``.
+
+    Texts stay where they are: every task passes on only documents whose bit is
+    set, as small sets, and the join then drops the few that are there by chance.
+    """
+    marks = source.sparkSession.sparkContext.broadcast(_marks(areas))
+    kind = source.schema["doc_id"].dataType.simpleString()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, "text"):
+            key = part.column("key").to_numpy()
+            hit = (marks.value[(key >> 6) % MARK_WORDS] >> (key & 63)) & 1
+            part = part.filter(pa.array(hit.astype(bool)))
+            sets = list(shingle_sets(part.column("text")))
+            yield pa.RecordBatch.from_arrays(
+                [part.column("doc_id"), pa.array([len(s) + SET_WEIGHT for s in sets], pa.int64()),
+                 pa.array([s.tobytes() for s in sets], pa.binary())], ["doc_id", "weight", "shingles"])
+
+    return (source.filter(F.col("doc_id").isNotNull()).withColumn("key", F.xxhash64("doc_id"))
+            .mapInArrow(run, f"doc_id {kind}, weight long, shingles binary")
+            .join(areas, F.col("doc_id") == F.col("node")).drop("doc_id"))
 
 
 def _search(table: pa.Table) -> pa.Table:
@@ -148,10 +175,20 @@ def group_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     areas = connected_components(keys.join(met, "key"), "node", "least")
     areas = materialize(spark, areas.union(areas.select("component", "component").distinct())
                         .toDF("node", "area"), "neighbourhoods")
-    members = materialize(spark, source.join(areas, F.col("doc_id") == F.col("node")).select("node", "area", "text")
-                          .mapInArrow(_with_sets, f"node {kind}, area {kind}, weight long, shingles binary"),
-                          "neighbour-sets")
+    members = materialize(spark, _neighbour_sets(source, areas), "neighbour-sets")
     groups = connected_components(_links_within(members), "a", "b")
     named = copies.join(groups, "node", "left").select("set_key", F.coalesce("component", "node").alias("component"))
     return rows.join(named, "set_key", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
+
+
+def keep_first(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """One row of ``docs`` for each group: that of the smallest id, or one of several equal to it.
+
+    Rows without an id all stay.
+    """
+    key = F.col(f"`{doc_id}`")
+    dropped = (group_documents(docs, doc_id, text).filter(F.col("doc_id") != F.col("component_id"))
+               .select(F.col("doc_id").alias("dropped_id")).distinct())
+    left = docs.join(dropped, key == F.col("dropped_id"), "left_anti")
+    return left.filter(key.isNotNull()).dropDuplicates([doc_id]).union(left.filter(key.isNull()))

@@ -86,17 +86,15 @@ def ordinal_within(df: DataFrame, group_cols: Sequence[str], order_col: str, nam
 
 
 def running_max_before(df: DataFrame, order_col: str, value_col: str, name: str,
-                       partitions: int | None = None) -> DataFrame:
+                       bucket_width: int = 100_000) -> DataFrame:
     """Add the maximum of ``value_col`` over all rows with a smaller ``order_col``.
 
-    ``order_col`` must be unique. The table is range-partitioned on
-    ``order_col`` (Spark samples the boundaries, so ranges hold similar row counts
-    whatever the key distribution) and the range id becomes a bucket. Prefix
-    maxima of earlier buckets come from the per-bucket summary; a window inside
-    each bucket does the rest. The result is exact; the first row gets null.
+    ``order_col`` must be a unique integer. Rows are bucketed by ``order_col div
+    bucket_width``, so a bucket follows from the row itself and holds at most that
+    many rows. Maxima of earlier buckets come from the small per-bucket summary; a
+    window inside each bucket does the rest. The first row gets null.
     """
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    with_b = df.repartitionByRange(n, order_col).withColumn("_bucket", F.spark_partition_id())
+    with_b = df.withColumn("_bucket", F.floor(F.col(order_col) / bucket_width))
     per_bucket = with_b.groupBy("_bucket").agg(F.max(value_col).alias("_bmax"))
     prior = per_bucket.select("_bucket", F.max("_bmax").over(
         Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)).alias("_prior"))

@@ -78,7 +78,7 @@ def prefix_scan(spark: SparkSession, folder: str, prefix: str = presets.CHUNK_PR
         return None
     df = spark.read.parquet(*matched)
     seg = "/(\\Q" + prefix + "\\E[^/]*)\\Q" + suffix + "\\E(/|$)"
-    return df.withColumn("source_stem", F.regexp_extract(F.col("_metadata.file_path"), seg, 1))
+    return df.withColumn("source_stem", F.regexp_extract(paths.decoded(F.col("_metadata.file_path")), seg, 1))
 
 
 def read_bronze_chunks(spark: SparkSession, bronze: str) -> DataFrame:

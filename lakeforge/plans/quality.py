@@ -216,12 +216,14 @@ def write_score_quarantine(spark: SparkSession, base: str) -> DataFrame:
 def column_profile(spark: SparkSession, base: str) -> DataFrame:
     """Type, nulls, distinct non-null values and sentinel cells of every column.
 
-    Cells are stacked as text (NaN prints as one value) and counted per distinct
-    (column, value) with partial aggregation, then summed per column.
+    Cells are stacked as text (NaN prints as one value, and adding 0 makes a
+    negative zero equal to zero) and counted per distinct (column, value) with
+    partial aggregation, then summed per column.
     """
     df = registrations(spark, base)
     fields = df.schema.fields
-    pairs = [(f.name, F.col(f"`{f.name}`").cast("string")) for f in fields]
+    pairs = [(f.name, (F.col(f"`{f.name}`") + F.lit(0.0) if isinstance(f.dataType, T.DoubleType)
+                       else F.col(f"`{f.name}`")).cast("string")) for f in fields]
     long = df.select(_stack(pairs, "column_name", "v").alias("a")).select("a.column_name", "a.v")
     per_value = long.groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("n"))
     text_cols = [f.name for f in fields if isinstance(f.dataType, T.StringType)]

@@ -55,7 +55,7 @@ def publish_table(spark: SparkSession, files: Sequence[str], database: str, tabl
     its rows and schema. A missing file fails the load before anything changes."""
     if not files:
         raise ValueError(f"no files to publish for {table}")
-    df = spark.read.parquet(*files)
+    df = spark.read.option("mergeSchema", "true").parquet(*files)
     return Published(table, publish_dataframe(spark, df, database, table, warehouse), len(files))
 
 
@@ -69,7 +69,7 @@ def folder_tables(spark: SparkSession, silver_base: str, suffix: str = ".parquet
 def read_folder(spark: SparkSession, folder: str, suffix: str = ".parquet") -> DataFrame:
     """Every ``*suffix`` file at any depth below ``folder`` as one table."""
     return (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", f"*{suffix}")
-            .parquet(folder))
+            .option("mergeSchema", "true").parquet(folder))
 
 
 def publish_folders(spark: SparkSession, silver_base: str, database: str, warehouse: str,
@@ -79,10 +79,15 @@ def publish_folders(spark: SparkSession, silver_base: str, database: str, wareho
     Folders are taken in name order; each table is the UNION ALL of every
     ``*suffix`` file at any depth below its folder (partition directories are
     read as plain folders, so only data columns are published). Loose files
-    under the base and non-Parquet files are ignored.
+    under the base and non-Parquet files are ignored. Columns of all files are
+    kept. Nothing is published if two folders would give the same table name.
     """
-    out = []
-    for name, folder in folder_tables(spark, silver_base, suffix):
+    folders, taken, out = folder_tables(spark, silver_base, suffix), {}, []
+    for name, _ in folders:
+        other = taken.setdefault(table_identifier(name).lower(), name)
+        if other != name:
+            raise ValueError(f"folders {other!r} and {name!r} would become the same table")
+    for name, folder in folders:
         df = read_folder(spark, folder, suffix)
         files = len(df.inputFiles())
         out.append(Published(name, publish_dataframe(spark, df, database, name, warehouse), files))

@@ -86,14 +86,15 @@ def export_csv(spark: SparkSession, df: DataFrame, dst: str, sep: str = presets.
 
 def read_csv_export(spark: SparkSession, dst: str, schema: T.StructType, sep: str = presets.CSV_SEPARATOR,
                     encoding: str = presets.CSV_ENCODING) -> DataFrame:
-    """Read a folder written by ``export_csv`` back with the given schema."""
+    """Read a folder written by ``export_csv`` back with the given schema.
+
+    The header is a part of its own, which the file pattern leaves out.
+    """
     text_schema = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
     df = (spark.read.option("sep", sep).option("header", "false").option("encoding", encoding)
           .option("quote", '"').option("escape", '"').option("mode", "FAILFAST")
           .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-          .schema(text_schema).csv(dst))
-    first = schema.fields[0].name
-    df = df.filter(F.col(f"`{first}`").isNull() | (F.col(f"`{first}`") != first))
+          .option("pathGlobFilter", "part-[0-9][0-9]*").schema(text_schema).csv(dst))
     return df.select(*[F.col(f"`{f.name}`").try_cast(f.dataType).alias(f.name)
                        if not isinstance(f.dataType, T.StringType) else F.col(f"`{f.name}`")
                        for f in schema.fields])
@@ -123,7 +124,7 @@ def land_directory(spark: SparkSession, src_dir: str, lake_root: str, layer: str
     dst = f"{lake_root.rstrip('/')}/{layer}"
     if not files:
         return dst
-    df = spark.read.format(fmt).load(files).withColumn("source_file", F.col("_metadata.file_name"))
+    df = spark.read.format(fmt).load(files).withColumn("source_file", paths.decoded(F.col("_metadata.file_name")))
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy("source_file").format(fmt).save(dst))
     return dst

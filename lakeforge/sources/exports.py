@@ -21,6 +21,7 @@ from lakeforge import presets
 from lakeforge.functions import columns as C
 from lakeforge.operators.ordering import ordinal_within, with_line_numbers
 from lakeforge.operators.sizing import broadcast_if_small
+from lakeforge.sources.paths import decoded
 
 # Files per run are few compared to rows; their headers are broadcast (checked).
 HEADER_BROADCAST_ROWS = 100_000
@@ -50,7 +51,7 @@ def read_export_lines(spark: SparkSession, path: str | Sequence[str], encoding:
         order = F.lpad(F.col("_metadata.file_block_start").cast("string"), 20, "0")
     scanned = raw.select(
         F.regexp_replace(F.decode(F.col("value").cast("binary"), encoding), "\r$", "").alias("line"),
-        name.alias("file_name"),
+        decoded(name).alias("file_name"),
         obj.alias("_object"),
         order.alias("_split"),
         F.monotonically_increasing_id().alias("_seq"),
@@ -118,7 +119,7 @@ def split_fields(data_lines: DataFrame, names: Sequence[str], sep: str = presets
     opts = {"sep": sep, "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false",
             "ignoreTrailingWhiteSpace": "false", "mode": "PERMISSIVE", "nullValue": "\u0000",
             "emptyValue": ""}
-    parsed = data_lines.withColumn("_f", F.from_csv(F.col("line"), schema.simpleString(), opts))
+    parsed = data_lines.withColumn("_f", F.from_csv(F.col("line"), schema.toDDL(), opts))
     keep = [c for c in data_lines.columns if c != "line"]
     return parsed.select(*keep, *[
         F.when(~F.col(f"_f.`{n}`").isin(list(missing)), F.col(f"_f.`{n}`")).alias(n) for n in names])

@@ -8,7 +8,16 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
+
+
+def decoded(path: Column) -> Column:
+    """A path or file name from ``_metadata`` as it is spelled in the store.
+
+    Spark gives these percent-encoded; a plus sign stands for itself in them.
+    """
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
 
 
 @dataclass(frozen=True)

@@ -22,6 +22,7 @@ from lakeforge import presets
 from lakeforge.operators.cleaning import silver_transform
 from lakeforge.operators.ordering import with_line_numbers
 from lakeforge.sources import exports
+from lakeforge.sources.paths import decoded
 
 
 def run(writer: DataStreamWriter, checkpoint: str) -> None:
@@ -95,7 +96,7 @@ def silver_stream(spark: SparkSession, watch: str, schema: T.StructType, silver:
     rewrites exactly its own chunks.
     """
     stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(watch)
-              .withColumn("source_stem", F.regexp_replace(F.col("_metadata.file_name"), r"\.parquet$", "")))
+              .withColumn("source_stem", F.regexp_replace(decoded(F.col("_metadata.file_name")), r"\.parquet$", "")))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         clean = silver_transform(batch)
@@ -119,7 +120,7 @@ def exports_stream(spark: SparkSession, landing: str, bronze: str, quarantine: s
     overwrite so a replayed batch replaces its own files' output.
     """
     stream = spark.readStream.option("lineSep", "\n").text(landing).select(
-        F.col("value"), F.col("_metadata.file_name").alias("file_name"),
+        F.col("value"), decoded(F.col("_metadata.file_name")).alias("file_name"),
         F.col("_metadata.file_path").alias("_path"), F.col("_metadata.file_block_start").alias("_block"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:

@@ -88,7 +88,7 @@ def test_line_numbers_and_ordinals_match_brute_force(spark):
     for g in range(3):
         os_ = sorted(pdf[pdf.g == g].o)
         assert all(got[(g, o)] == i + 1 for i, o in enumerate(os_))
-    rm = {r.o: r.m for r in running_max_before(df.select("o", "v"), "o", "v", "m", partitions=5).collect()}
+    rm = {r.o: r.m for r in running_max_before(df.select("o", "v"), "o", "v", "m", bucket_width=7).collect()}
     best = None
     for o in range(n):
         assert rm[o] == best

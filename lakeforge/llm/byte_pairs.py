@@ -48,10 +48,12 @@ def _bucket(key: Column) -> Column:
 
 def _literal_map(entries: DataFrame, value_type: str) -> Column:
     """A bounded table of ``key`` and ``value`` as a literal: one small map for each bucket."""
-    buckets: list[dict] = [{} for _ in range(BUCKETS)]
-    for row in entries.select("key", "value", _bucket(F.col("key")).alias("bucket")).toLocalIterator():
-        buckets[row.bucket][row.key] = row.value
-    return F.from_json(F.lit(json.dumps(buckets, separators=(",", ":"))), f"array<map<string,{value_type}>>")
+    found = (entries.groupBy(_bucket(F.col("key")).alias("bucket"))
+             .agg(F.to_json(F.map_from_entries(F.collect_list(F.struct("key", "value")))).alias("map")).toArrow())
+    buckets = ["{}"] * BUCKETS
+    for bucket, text in zip(found.column("bucket").to_pylist(), found.column("map").to_pylist()):
+        buckets[bucket] = text
+    return F.from_json(F.lit(f"[{','.join(buckets)}]"), f"array<map<string,{value_type}>>")
 
 
 def _look_up(table: Column, key: Column) -> Column:

@@ -68,7 +68,7 @@ def fit(columns: np.ndarray, offsets: np.ndarray, grades: np.ndarray, n_grades:
     differences arise by chance.
     """
     size = 1 << FEATURE_BITS
-    rows = np.repeat(np.arange(len(grades)), np.diff(offsets))
+    rows = np.repeat(np.arange(len(grades), dtype=np.int32), np.diff(offsets))
     count = np.bincount(columns, minlength=size)
     usable = np.zeros(size, dtype=bool)
     for k in range(1, n_grades):

@@ -15,14 +15,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeforge.operators.sizing import broadcast_if_small
-
-# Summaries up to this many rows are broadcast (checked); larger ones shuffle.
-SUMMARY_BROADCAST_ROWS = 100_000
+from lakeforge.sources.scratch import materialize
 
 
 def _join_summary(df: DataFrame, summary: DataFrame, keys: list[str]) -> DataFrame:
-    return df.join(broadcast_if_small(summary, SUMMARY_BROADCAST_ROWS), keys, "inner")
+    return df.join(materialize(df.sparkSession, summary, "order-summary"), keys, "inner")
 
 
 def with_file_position(df: DataFrame, name: str = "row_position") -> DataFrame:

@@ -16,14 +16,10 @@ from lakeforge import presets
 from lakeforge.functions import columns as C
 from lakeforge.operators.cleaning import silver_transform
 from lakeforge.operators.ordering import with_file_position
-from lakeforge.operators.sizing import broadcast_if_small
 from lakeforge.plans.common import SILVER_COLUMNS, project
 from lakeforge.plans.registrations import cleaned
 from lakeforge.sources.tables import municipalities, registrations
 
-# The municipality reference list is a fixed-size dimension (a few thousand rows);
-# it is broadcast only after checking it stays under this bound.
-DIMENSION_ROW_LIMIT = 200_000
 
 
 def _mean(c: str) -> F.Column:
@@ -132,9 +128,7 @@ def top_municipalities_by_mean_score(spark: SparkSession, base: str, top: int =
     best = per_code.orderBy(F.desc("mean_score"), F.asc(presets.PLACE_CODE_COLUMN)).limit(top)
     ranked = best.withColumn("rank", F.row_number().over(
         Window.orderBy(F.desc("mean_score"), F.asc(presets.PLACE_CODE_COLUMN))).cast("bigint"))
-    names = broadcast_if_small(
-        municipalities(spark, base).select(F.col("CO_MUNICIPIO").alias(presets.PLACE_CODE_COLUMN),
-                                           "NO_MUNICIPIO"), DIMENSION_ROW_LIMIT)
+    names = municipalities(spark, base).select(F.col("CO_MUNICIPIO").alias(presets.PLACE_CODE_COLUMN), "NO_MUNICIPIO")
     return ranked.join(names, presets.PLACE_CODE_COLUMN, "left").select(
         "rank", presets.PLACE_CODE_COLUMN, "NO_MUNICIPIO", "rows", "mean_score")
 
@@ -258,9 +252,7 @@ def state_registration_summary(spark: SparkSession, base: str) -> DataFrame:
     reg = registrations(spark, base)
     df = silver_transform(reg.select(F.col(presets.PLACE_CODE_COLUMN).alias("code_raw"),
                                      F.col("TP_PRESENCA_CH").alias("presence_ch_raw"), *reg.columns))
-    states = broadcast_if_small(
-        municipalities(spark, base).select(F.col("CO_MUNICIPIO").alias("code_raw"), "SG_UF"),
-        DIMENSION_ROW_LIMIT)
+    states = municipalities(spark, base).select(F.col("CO_MUNICIPIO").alias("code_raw"), "SG_UF")
     joined = df.join(states, "code_raw", "left")
     return joined.groupBy("SG_UF").agg(
         F.count(F.lit(1)).alias("rows"),

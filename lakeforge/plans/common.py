@@ -1,16 +1,15 @@
 """Shared pieces of the query plans: column lists of the published views and
-small helpers for projecting, sizing and locating scratch space."""
+a helper for projecting."""
 
 from __future__ import annotations
 
-import tempfile
-import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeforge import presets
+from lakeforge.sources.scratch import materialize, scratch_dir
 
 # Registration columns carried by row-level reports, in file order: everything
 # except booklet codes, three answer sheets, the answer keys and the fifteen
@@ -44,32 +43,3 @@ SCORE_COLUMNS = ["NU_NOTA_CN", "NU_NOTA_CH", "NU_NOTA_LC", "NU_NOTA_MT",
 def project(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Select ``cols`` in order (names quoted, so any spelling is safe)."""
     return df.select(*[F.col(f"`{c}`") for c in cols])
-
-
-def scratch_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder for intermediate tables under the shared checkpoint directory.
-
-    The location is read from ``spark.checkpoint.dir`` (or the SparkContext's
-    checkpoint dir), which a cluster sets to shared storage. Only a local-mode
-    session without one gets a fresh temporary checkpoint directory of its own.
-    """
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not base:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a shared folder for job scratch space")
-        base = tempfile.mkdtemp(prefix="lakeforge-")
-        spark.sparkContext.setCheckpointDir(base)
-        base = spark.sparkContext.getCheckpointDir() or base
-    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once to a fresh scratch table and read it back.
-
-    Used where several later steps would otherwise each recompute an expensive
-    input (a text scan with line numbering): the written table cuts the lineage,
-    survives executor loss, and is read back as compressed columnar data.
-    """
-    dst = scratch_dir(spark, name)
-    df.write.mode("overwrite").parquet(dst)
-    return spark.read.parquet(dst)

@@ -7,7 +7,7 @@ version has not been superseded (``deleted_at`` is null).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeforge import presets
@@ -25,12 +25,9 @@ def distinct_versions(listing: DataFrame) -> DataFrame:
     return listing.dropDuplicates(["object_id"])
 
 
-def current_objects(listing: DataFrame, bucket: str | None = None) -> DataFrame:
-    """Current versions, each once, optionally of one bucket only."""
-    df = listing.filter(F.col("deleted_at").isNull())
-    if bucket is not None:
-        df = df.filter(F.col("bucket") == bucket)
-    return distinct_versions(df)
+def current_objects(listing: DataFrame, wanted: Column) -> DataFrame:
+    """Current versions that are ``wanted``, each once. Others leave before the shuffle."""
+    return distinct_versions(listing.filter(F.col("deleted_at").isNull() & wanted))
 
 
 def current_lake_objects(spark: SparkSession, base: str) -> DataFrame:
@@ -56,7 +53,7 @@ def late_lake_arrivals(spark: SparkSession, base: str, max_lag_hours: float = 1.
 
 def lake_folder_inventory(spark: SparkSession, base: str) -> DataFrame:
     """Current objects, bytes and first/last update per bucket and folder."""
-    df = current_objects(lake_objects(spark, base)).filter(~F.col("object_name").endswith("/"))
+    df = current_objects(lake_objects(spark, base), ~F.col("object_name").endswith("/"))
     folder = F.regexp_extract(F.col("object_name"), r"^(.*)/[^/]*$", 1)
     return df.groupBy("bucket", folder.alias("folder")).agg(
         F.count(F.lit(1)).alias("objects"),
@@ -74,11 +71,10 @@ def gold_plan(listing: DataFrame, bucket: str = LAKE_BUCKET, silver_base: str =
     directly under the base, placeholders and other files feed nothing.
     """
     prefix = silver_base.rstrip("/") + "/"
-    df = current_objects(listing, bucket)
     rest = F.substring(F.col("object_name"), len(prefix) + 1, 1 << 30)
-    qualifies = (F.col("object_name").startswith(prefix) & F.col("object_name").endswith(".parquet")
+    qualifies = ((F.col("bucket") == bucket) & F.col("object_name").startswith(prefix) & F.col("object_name").endswith(".parquet")
                  & rest.contains("/"))
-    return df.filter(qualifies).select(
+    return current_objects(listing, qualifies).select(
         F.substring_index(rest, "/", 1).alias("table_name"), "object_name", "size_bytes")
 
 
@@ -90,8 +86,8 @@ def gold_folder_plan(spark: SparkSession, base: str) -> DataFrame:
 def bronze_chunks(listing: DataFrame, bucket: str = LAKE_BUCKET,
                   prefix: str = BRONZE_PREFIX + presets.CHUNK_PREFIX) -> DataFrame:
     """Current bronze chunk objects with their stem and chunk number."""
-    df = current_objects(listing, bucket).filter(
-        F.col("object_name").startswith(prefix) & F.col("object_name").endswith(".parquet"))
+    df = current_objects(listing, (F.col("bucket") == bucket) & F.col("object_name").startswith(prefix)
+                         & F.col("object_name").endswith(".parquet"))
     stem = F.regexp_replace(F.substring_index(F.col("object_name"), "/", -1), r"\.parquet$", "")
     number = F.regexp_extract(F.substring(F.col("object_name"), len(prefix) + 1, 1 << 30), r"^(\d+)", 1)
     return df.select("object_name", stem.alias("stem"),
@@ -107,9 +103,8 @@ def stale_silver(listing: DataFrame, bucket: str = LAKE_BUCKET, silver_base: str
                  groups: list[str] = SILVER_GROUPS) -> DataFrame:
     """Silver outputs whose source bronze chunk is gone (a publish would load them)."""
     prefix = silver_base.rstrip("/") + "/"
-    df = current_objects(listing, bucket)
     pattern = r"^\Q" + prefix + r"\E(" + "|".join(groups) + r")/([^/]+)_\1\.parquet$"
-    outputs = df.filter(F.col("object_name").rlike(pattern)).select(
+    outputs = current_objects(listing, (F.col("bucket") == bucket) & F.col("object_name").rlike(pattern)).select(
         "object_name",
         F.regexp_extract("object_name", pattern, 1).alias("group_name"),
         F.regexp_extract("object_name", pattern, 2).alias("source_stem"),

@@ -8,6 +8,7 @@ stale files behind.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -91,8 +92,8 @@ def read_bronze_chunks(spark: SparkSession, bronze: str) -> DataFrame:
 def drift_scan(spark: SparkSession, file_paths: Sequence[str]) -> DataFrame:
     """Read Parquet files whose column types differ as one table.
 
-    Files are grouped by schema (footers only), each column takes the widest
-    type it has in any file (bigint < double < string), every group is read with
+    Files are grouped by schema (footers only). A column of one type keeps it;
+    others take the widest they have (bigint < double < string). Every group is read with
     its own schema and cast, and the groups are unioned by name. The plan grows
     with the number of distinct schemas, not with the number of files.
     """
@@ -100,52 +101,49 @@ def drift_scan(spark: SparkSession, file_paths: Sequence[str]) -> DataFrame:
     for p in file_paths:
         s = spark.read.parquet(p).schema
         by_schema.setdefault(s.json(), (s, []))[1].append(p)
-    widest: dict[str, int] = {}
-    order: list[str] = []
+    found: dict[str, list[T.DataType]] = {}
     for s, _ in by_schema.values():
         for f in s.fields:
-            if f.name not in widest:
-                order.append(f.name)
-                widest[f.name] = _rank(f.dataType)
-            else:
-                widest[f.name] = max(widest[f.name], _rank(f.dataType))
+            found.setdefault(f.name, []).append(f.dataType)
+    target = {c: types[0] if all(t == types[0] for t in types) else _WIDEN[max(map(_rank, types))]
+              for c, types in found.items()}
     parts = []
     for s, group in by_schema.values():
         df = spark.read.schema(s).parquet(*group)
-        parts.append(df.select(*[F.col(f"`{f.name}`").cast(_WIDEN[widest[f.name]]).alias(f.name)
+        parts.append(df.select(*[F.col(f"`{f.name}`").cast(target[f.name]).alias(f.name)
                                  for f in s.fields]))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p, allowMissingColumns=True)
-    return out.select(*[F.col(f"`{c}`") for c in order])
+    return out.select(*[F.col(f"`{c}`") for c in found])
 
 
 # ---------------------------------------------------------------- silver
 
-def silver_job(spark: SparkSession, chunks: DataFrame, dst: str,
+def silver_job(spark: SparkSession, chunks: DataFrame | None, dst: str,
                groups: Mapping[str, Sequence[str]] = presets.COLUMN_GROUPS,
                drop: Sequence[str] = presets.DROPPED_COLUMNS, order: str = "intended") -> DataFrame:
     """Clean every bronze chunk and write each column group per chunk.
 
-    Output layout: ``<dst>/<group>/source_stem=<stem>/`` — one output per chunk
+    Output layout: ``<dst>/<group>/<stem>_<group>.parquet`` — one output per chunk
     and group, each group replacing its earlier output whole. Each group's write
     is one map-only job; column pruning keeps its scan to the columns it needs.
-    Returns (group_name, source_stem, row_count, column_count) read back.
+    Returns (group_name, source_stem, row_count, column_count) read back. Without
+    chunks (None) nothing is written.
     """
+    none = spark.createDataFrame([], "group_name string, source_stem string, row_count bigint, column_count bigint")
+    if chunks is None:
+        return none
     clean = silver_transform(chunks, order=order, drop=drop)
     written = files.write_column_groups(clean, groups, dst, partition_by=["source_stem"])
     parts = []
     for group, cols in written.items():
-        back = spark.read.parquet(f"{dst.rstrip('/')}/{group}")
+        files.name_chunk_outputs(spark, dst, group)
+        back = files.read_chunk_outputs(spark, dst, group, clean.select(*cols).schema)
         parts.append(back.groupBy("source_stem").agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(group).alias("group_name"), "source_stem", "row_count",
             F.lit(len(cols)).cast("bigint").alias("column_count")))
-    if not parts:
-        return spark.createDataFrame([], "group_name string, source_stem string, row_count bigint, column_count bigint")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return reduce(DataFrame.unionByName, parts) if parts else none
 
 
 # ---------------------------------------------------------------- gold

@@ -12,15 +12,9 @@ from lakeforge.functions import columns as C
 from lakeforge.operators import cleaning as ops
 from lakeforge.operators.dedupe import dedupe_last, duplicate_versions
 from lakeforge.operators.ordering import with_file_position
-from lakeforge.operators.sizing import broadcast_if_small
-from lakeforge.plans.common import REPORT_COLUMNS, SCORE_COLUMNS, project, scratch_dir
+from lakeforge.plans.common import REPORT_COLUMNS, SCORE_COLUMNS, materialize, project, scratch_dir
 from lakeforge.sources.tables import codebook_entries, municipalities, registrations
 
-DIMENSION_ROW_LIMIT = 200_000
-# A questionnaire dictionary is turned into literal lookup maps when it holds
-# at most this many entries; larger ones are applied with joins.
-DICTIONARY_LITERAL_LIMIT = 50_000
-
 DICTIONARY_COLUMNS = ["Q003", "Q004", "Q005", "Q007", "Q008", "Q009",
                       "Q014", "Q015", "Q017", "Q018", "Q020", "Q023"]
 
@@ -59,8 +53,7 @@ def municipality_code_check(spark: SparkSession, base: str) -> DataFrame:
     """Each distinct school municipality code: rows, presence in the list, state part."""
     counts = registrations(spark, base).filter(F.col(PLACE).isNotNull()).groupBy(PLACE).agg(
         F.count(F.lit(1)).alias("rows"))
-    ref = broadcast_if_small(municipalities(spark, base).select(
-        F.col("CO_MUNICIPIO").alias(PLACE), F.lit(True).alias("in_reference")), DIMENSION_ROW_LIMIT)
+    ref = municipalities(spark, base).select(F.col("CO_MUNICIPIO").alias(PLACE), F.lit(True).alias("in_reference"))
     t = T.LongType()
     return counts.join(ref, PLACE, "left").select(
         PLACE, "rows", F.coalesce(F.col("in_reference"), F.lit(False)).alias("in_reference"),
@@ -70,8 +63,7 @@ def municipality_code_check(spark: SparkSession, base: str) -> DataFrame:
 def municipality_enrichment(spark: SparkSession, base: str) -> DataFrame:
     """Reference name and state attached to every registration (left join)."""
     reg = registrations(spark, base).select("NU_INSCRICAO", PLACE, "NO_MUNICIPIO_ESC")
-    ref = broadcast_if_small(municipalities(spark, base).select(
-        F.col("CO_MUNICIPIO").alias(PLACE), "NO_MUNICIPIO", "SG_UF"), DIMENSION_ROW_LIMIT)
+    ref = municipalities(spark, base).select(F.col("CO_MUNICIPIO").alias(PLACE), "NO_MUNICIPIO", "SG_UF")
     j = reg.join(ref, PLACE, "left")
     return j.select("NU_INSCRICAO", PLACE, "NO_MUNICIPIO", "SG_UF",
                     (F.col("NO_MUNICIPIO_ESC") == F.col("NO_MUNICIPIO")).alias("name_matches"))
@@ -130,30 +122,27 @@ def dictionary_conflicts(spark: SparkSession, base: str) -> DataFrame:
     return g.filter(F.size("labels") >= 2)
 
 
-def decode_by_dictionary(spark: SparkSession, base: str) -> DataFrame:
-    """Decode the twelve questionnaire columns the preset codebook leaves coded.
+def decode_with(rows: DataFrame, entries: DataFrame, columns: list[str]) -> DataFrame:
+    """Replace the values of ``columns`` by the labels that ``entries`` (variable,
+    code, label; one label per code) gives them; others get the default label.
 
-    A small dictionary (checked against DICTIONARY_LITERAL_LIMIT) becomes one
-    literal map per column, so decoding is a projection with no join; a larger
-    one is applied with one left join per column.
+    The entries are written once and joined per column, so Spark chooses each
+    join by their size in bytes and splits frequent codes where it has to shuffle.
     """
+    entries = materialize(rows.sparkSession, entries.filter(F.col("variable").isin(columns)), "dictionary")
+    types = {f.name: f.dataType for f in rows.schema.fields}
+    for c in columns:
+        labels = entries.filter(F.col("variable") == c).select(F.col("code").alias("_code"), F.col("label").alias("_label"))
+        rows = rows.join(labels, C.integer_text(F.col(c), types[c]) == F.col("_code"), "left").withColumn(
+            c, F.coalesce("_label", F.lit(presets.DEFAULT_LABEL))).drop("_code", "_label")
+    return rows
+
+
+def decode_by_dictionary(spark: SparkSession, base: str) -> DataFrame:
+    """Decode the twelve questionnaire columns the preset codebook leaves coded."""
     reg = registrations(spark, base)
-    types = {f.name: f.dataType for f in reg.schema.fields}
-    cols = [c for c in DICTIONARY_COLUMNS if c in types]
-    d = dictionary(spark, base).filter(F.col("variable").isin(cols))
-    text = {c: C.integer_text(F.col(c), types[c]) for c in cols}
-    if d.limit(DICTIONARY_LITERAL_LIMIT + 1).count() <= DICTIONARY_LITERAL_LIMIT:
-        maps: dict[str, dict[str, str]] = {c: {} for c in cols}
-        for r in d.collect():
-            maps[r["variable"]][r["code"]] = r["label"]
-        out = [F.coalesce(C.lookup(text[c], maps[c]) if maps[c] else F.lit(None).cast("string"),
-                          F.lit(presets.DEFAULT_LABEL)).alias(c) for c in cols]
-        return reg.select("NU_INSCRICAO", *out)
-    out_df = reg.select("NU_INSCRICAO", *[text[c].alias(c) for c in cols])
-    for c in cols:
-        dc = d.filter(F.col("variable") == c).select(F.col("code").alias(c), F.col("label").alias(f"_{c}"))
-        out_df = out_df.join(dc, c, "left").withColumn(c, F.coalesce(F.col(f"_{c}"), F.lit(presets.DEFAULT_LABEL))).drop(f"_{c}")
-    return out_df.select("NU_INSCRICAO", *cols)
+    cols = [c for c in DICTIONARY_COLUMNS if c in reg.columns]
+    return decode_with(reg.select("NU_INSCRICAO", *cols), dictionary(spark, base), cols)
 
 
 # ---------------------------------------------------------------- scores

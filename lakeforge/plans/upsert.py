@@ -1,11 +1,10 @@
-"""Merging a later delivery into a keyed bronze table.
-
-The table is laid out as ``bucket=<hash(key) mod n>`` partitions. A merge
-rewrites only the buckets the delivery touches: their current rows minus the
-delivered keys, plus the delivered rows (the last one per key). The merged
-buckets are first written to a staging table, which cuts the lineage back to the
-table being replaced, and then swapped in with dynamic partition overwrite.
-Rerunning a merge with the same delivery leaves the table unchanged.
+"""Merging later deliveries into a keyed bronze table.
+
+Every delivery is stored as a part of its own, ``<table>/delivery=<number>/``, with
+the last row per key. A merge writes only that part and leaves all other files
+alone; merging the same delivery again replaces its part by the same rows.
+Readers take each key's row from its latest delivery. ``compact`` turns many parts
+into one, in a new table.
 """
 
 from __future__ import annotations
@@ -14,32 +13,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeforge.operators.dedupe import dedupe_last
-from lakeforge.plans.common import scratch_dir
-from lakeforge.sources import paths
 
-BUCKET = "bucket"
+PART = "delivery"
+
+
+def merge_latest(table: str, delivery: DataFrame, number: int, key: str, order_col: str) -> None:
+    """Insert or replace, per ``key``, the delivery's row with the largest ``order_col``.
 
+    ``number`` identifies the delivery; a higher one takes precedence.
+    """
+    dedupe_last(delivery, key, order_col).drop(order_col).write.mode("overwrite").parquet(
+        f"{table.rstrip('/')}/{PART}={number}")
 
-def _bucket(key: str, buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
+def read_merged(spark: SparkSession, table: str, key: str) -> DataFrame:
+    """The current row of every key."""
+    return dedupe_last(spark.read.parquet(table), key, PART).drop(PART)
 
-def merge_latest(spark: SparkSession, table: str, delivery: DataFrame, key: str, order_col: str,
-                 buckets: int = 64) -> None:
-    """Insert or replace, per ``key``, the delivery's row with the largest ``order_col``."""
-    latest = dedupe_last(delivery, key, order_col).drop(order_col).withColumn(BUCKET, _bucket(key, buckets))
-    if not paths.exists(spark, table):
-        latest.write.mode("overwrite").partitionBy(BUCKET).parquet(table)
-        return
-    touched = [r[0] for r in latest.select(BUCKET).distinct().collect()]
-    current = spark.read.parquet(table).filter(F.col(BUCKET).isin(touched))
-    kept = current.join(latest.select(key), key, "left_anti")
-    merged = kept.unionByName(latest.select(*current.columns))
-    staging = scratch_dir(spark, "merge_staging")
-    merged.write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
-    (spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy(BUCKET).parquet(table))
 
+def compact(spark: SparkSession, table: str, key: str, target: str) -> None:
+    """Write the current rows as the only part of the new table ``target``.
 
-def read_merged(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).drop(BUCKET)
+    The part has the number of the latest delivery, so later ones go on from it.
+    """
+    newest = spark.read.parquet(table).agg(F.max(PART)).first()[0]
+    read_merged(spark, table, key).write.parquet(f"{target.rstrip('/')}/{PART}={newest}")

@@ -8,6 +8,7 @@ overwrite). Spark's commit protocol makes each write all-or-nothing per job.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -147,3 +148,29 @@ def write_column_groups(df: DataFrame, groups: Mapping[str, Sequence[str]], dst:
         overwrite_parquet(part, f"{dst.rstrip('/')}/{group}", partition_by)
         written[group] = data_cols
     return written
+
+
+def name_chunk_outputs(spark: SparkSession, dst: str, group: str) -> None:
+    """Give the outputs just written as ``<dst>/<group>/source_stem=<stem>/`` their
+    final names, ``<dst>/<group>/<stem>_<group>.parquet``.
+
+    That is a file where one task wrote the whole chunk, else a folder of its parts.
+    """
+    folder = f"{dst.rstrip('/')}/{group}"
+    for entry in paths.list_dir(spark, folder):
+        if entry.is_dir and entry.name.startswith("source_stem="):
+            final = f"{folder}/{unquote(entry.name.removeprefix('source_stem='))}_{group}.parquet"
+            parts = paths.list_dir(spark, entry.path)
+            if len(parts) == 1:
+                paths.rename(spark, parts[0].path, final)
+                paths.remove_empty_folder(spark, entry.path)
+            else:
+                paths.rename(spark, entry.path, final)
+
+
+def read_chunk_outputs(spark: SparkSession, dst: str, group: str, schema: T.StructType | None = None) -> DataFrame:
+    """All outputs of a group, with the ``source_stem`` of each row's chunk."""
+    reader = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
+    rows = (reader.schema(schema) if schema else reader).parquet(f"{dst.rstrip('/')}/{group}")
+    name = rf"/([^/]+)_\Q{group}\E\.parquet(/[^/]*)?$"
+    return rows.withColumn("source_stem", F.regexp_extract(paths.decoded(F.col("_metadata.file_path")), name, 1))

@@ -20,11 +20,8 @@ from pyspark.sql import types as T
 from lakeforge import presets
 from lakeforge.functions import columns as C
 from lakeforge.operators.ordering import ordinal_within, with_line_numbers
-from lakeforge.operators.sizing import broadcast_if_small
 from lakeforge.sources.paths import decoded
-
-# Files per run are few compared to rows; their headers are broadcast (checked).
-HEADER_BROADCAST_ROWS = 100_000
+from lakeforge.sources.scratch import materialize
 
 
 def read_export_lines(spark: SparkSession, path: str | Sequence[str], encoding: str = presets.CSV_ENCODING,
@@ -59,7 +56,6 @@ def read_export_lines(spark: SparkSession, path: str | Sequence[str], encoding:
     numbered = with_line_numbers(scanned, "_object", "_split", "_seq", "line_no")
     out = numbered.select("file_name", "line_no", "line")
     if stage:
-        from lakeforge.plans.common import materialize
         out = materialize(spark, out, "export_lines")
     return out
 
@@ -79,7 +75,7 @@ def classify_lines(lines: DataFrame, sep: str = presets.CSV_SEPARATOR) -> DataFr
     too_many_fields) and ``field_count`` to every line, against its file's header."""
     headers = lines.filter(F.col("line_no") == 1).select(
         "file_name", F.col("line").alias("_header"), field_count(F.col("line"), sep).alias("_width"))
-    j = lines.join(broadcast_if_small(headers, HEADER_BROADCAST_ROWS), "file_name", "left")
+    j = lines.join(materialize(lines.sparkSession, headers, "headers"), "file_name", "left")
     n = field_count(F.col("line"), sep)
     kind = (F.when(F.col("line_no") == 1, "header")
             .when(F.col("line") == "", "blank")

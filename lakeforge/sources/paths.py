@@ -67,6 +67,12 @@ def write_small_text(spark: SparkSession, path: str, data: bytes) -> None:
         out.close()
 
 
+def remove_empty_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that holds nothing; Hadoop refuses any other."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, False)
+
+
 def rename(spark: SparkSession, src: str, dst: str) -> bool:
     fs, p = _fs(spark, src)
     jvm = spark.sparkContext._jvm

@@ -23,6 +23,7 @@ from lakeforge.operators.cleaning import silver_transform
 from lakeforge.operators.ordering import with_line_numbers
 from lakeforge.sources import exports
 from lakeforge.sources.paths import decoded
+from lakeforge.sources.scratch import materialize
 
 
 def run(writer: DataStreamWriter, checkpoint: str) -> None:
@@ -129,7 +130,8 @@ def exports_stream(spark: SparkSession, landing: str, bronze: str, quarantine: s
             "file_name", "_path",
             F.lpad(F.col("_block").cast("string"), 20, "0").alias("_split"),
             F.monotonically_increasing_id().alias("_seq"))
-        lines = with_line_numbers(scanned, "_path", "_split", "_seq", "line_no").select("file_name", "line_no", "line")
+        numbered = with_line_numbers(scanned, "_path", "_split", "_seq", "line_no")
+        lines = materialize(batch.sparkSession, numbered.select("file_name", "line_no", "line"), "stream-lines")
         rows = exports.scan_exports(lines, schema)
         _replace_by_source(rows, bronze, "file_name")
         bad = exports.malformed_lines(lines)

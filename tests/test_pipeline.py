@@ -3,9 +3,10 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from lakeforge.plans import pipeline
+from lakeforge import presets
+from lakeforge.plans import lake, pipeline
 from lakeforge.plans.common import scratch_dir
-from lakeforge.plans.upsert import merge_latest, read_merged
+from lakeforge.plans.upsert import compact, merge_latest, read_merged
 from lakeforge.sinks import catalog, files
 from lakeforge.sources import paths
 
@@ -77,10 +78,10 @@ def test_land_directory_is_idempotent_and_keeps_other_files(spark):
     df.write.parquet(f"{src}/sub/c.parquet")
     other = scratch_dir(spark, "other")
     _single(spark, df.limit(1), f"{other}/old.parquet")
-    lake = scratch_dir(spark, "lake")
-    files.land_directory(spark, other, lake)
-    files.land_directory(spark, src, lake)
-    dst = files.land_directory(spark, src, lake)
+    root = scratch_dir(spark, "lake")
+    files.land_directory(spark, other, root)
+    files.land_directory(spark, src, root)
+    dst = files.land_directory(spark, src, root)
     got = sorted((r.source_file, r.k) for r in spark.read.parquet(dst).collect())
     assert got == [("a.parquet", 0), ("a.parquet", 1), ("a.parquet", 2), ("b.parquet", 0), ("old.parquet", 0)]
 
@@ -89,10 +90,27 @@ def test_merge_latest_replaces_by_key_and_is_idempotent(spark):
     table = scratch_dir(spark, "table")
     first = spark.createDataFrame([(1, "a", 1), (2, "b", 2), (1, "a2", 3)], "key bigint, v string, pos bigint")
     second = spark.createDataFrame([(2, "b2", 4), (3, "c", 5), (3, "c2", 6)], "key bigint, v string, pos bigint")
-    merge_latest(spark, table, first, "key", "pos", buckets=4)
-    merge_latest(spark, table, second, "key", "pos", buckets=4)
-    merge_latest(spark, table, second, "key", "pos", buckets=4)
-    assert sorted((r.key, r.v) for r in read_merged(spark, table).collect()) == [(1, "a2"), (2, "b2"), (3, "c2")]
+    merge_latest(table, first, 1, "key", "pos")
+    untouched = spark.read.parquet(table).inputFiles()
+    merge_latest(table, second, 2, "key", "pos")
+    merge_latest(table, second, 2, "key", "pos")
+    assert set(untouched) < set(spark.read.parquet(table).inputFiles())
+    expected = [(1, "a2"), (2, "b2"), (3, "c2")]
+    assert sorted((r.key, r.v) for r in read_merged(spark, table, "key").collect()) == expected
+    smaller = scratch_dir(spark, "compacted")
+    compact(spark, table, "key", smaller)
+    assert spark.read.parquet(smaller).count() == 3
+    merge_latest(smaller, spark.createDataFrame([(1, "a3", 1)], first.schema), 3, "key", "pos")
+    assert sorted((r.key, r.v) for r in read_merged(spark, smaller, "key").collect()) == [(1, "a3"), *expected[1:]]
+
+
+def test_drift_scan_keeps_types_that_agree(spark):
+    root = scratch_dir(spark, "agree")
+    for k, extra in enumerate(["1", "'x'"]):
+        _single(spark, spark.sql(f"SELECT timestamp'2024-01-01' AS t, true AS b, {extra} AS v"), f"{root}/{k}.parquet")
+    out = pipeline.drift_scan(spark, [f"{root}/0.parquet", f"{root}/1.parquet"])
+    assert out.schema.simpleString() == "struct<t:timestamp,b:boolean,v:string>"
+    assert sorted(r.v for r in out.collect()) == ["1", "x"]
 
 
 def test_silver_job_writes_one_output_per_chunk_and_group(spark, data_dir):
@@ -104,3 +122,21 @@ def test_silver_job_writes_one_output_per_chunk_and_group(spark, data_dir):
     n_even = reg.filter(F.col("NU_INSCRICAO") % 2 == 0).count()
     assert summary[("fato_principal", "c_1")] == (n_even, 41)
     assert summary[("itens_patrimonio", "c_2")] == (reg.count() - n_even, 16)
+    pipeline.silver_job(spark, chunks.filter("source_stem = 'c_2'").coalesce(1), dst)
+    names = [e.name for e in paths.list_dir(spark, f"{dst}/fato_principal") if not e.name.startswith("_")]
+    assert names == ["c_2_fato_principal.parquet"]
+    assert pipeline.silver_job(spark, None, dst).count() == 0
+
+
+def test_silver_outputs_without_a_chunk_are_reported(spark, data_dir):
+    reg = spark.read.parquet(os.path.join(data_dir, "sf0.001", "registrations.parquet"))
+    stem = presets.CHUNK_PREFIX + "7"
+    dst = scratch_dir(spark, "stale")
+    pipeline.silver_job(spark, reg.coalesce(1).withColumn("source_stem", F.lit(stem)), dst)
+    written = [f"{lake.SILVER_BASE.rstrip('/')}/{g}/{e.name}" for g in presets.COLUMN_GROUPS
+               for e in paths.list_dir(spark, f"{dst}/{g}") if not e.name.startswith("_")]
+    listing = spark.createDataFrame([(k, lake.LAKE_BUCKET, n, 1) for k, n in enumerate(written)],
+                                    "object_id bigint, bucket string, object_name string, size_bytes bigint").selectExpr(
+        "*", "timestamp'2024-01-01' AS updated_at", "CAST(NULL AS timestamp) AS deleted_at")
+    assert {(r.group_name, r.source_stem) for r in lake.stale_silver(listing).collect()} == {
+        (g, stem) for g in presets.COLUMN_GROUPS}

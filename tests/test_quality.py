@@ -78,3 +78,14 @@ def test_decode_by_dictionary_never_null(spark, data_dir):
         assert df.filter(df[c].isNull()).count() == 0
     conflicts = {(r["variable"], r["code"]) for r in Q.dictionary_conflicts(spark, base).collect()}
     assert conflicts
+
+
+@pytest.mark.parametrize("more", [0, 60_000])
+def test_decoding_by_dictionaries_of_any_size(spark, more):
+    rows = spark.createDataFrame([(1, "A", 3), (2, "B", None), (3, None, 4), (1, "A", 3)], "k long, q string, n long")
+    entries = spark.createDataFrame([("q", "A", "um"), ("n", "3", "tres"), ("n", "A", "x")],
+                                    "variable string, code string, label string")
+    entries = entries.union(spark.range(more).selectExpr("'q'", "concat('c', id)", "'y'"))
+    other = Q.presets.DEFAULT_LABEL
+    assert sorted(map(tuple, Q.decode_with(rows, entries, ["q", "n"]).collect())) == [
+        (1, "um", "tres"), (1, "um", "tres"), (2, other, other), (3, other, other)]

@@ -30,9 +30,10 @@ KINDS = (*BASE_KINDS, "account", "key", "endpoint")
 ASSIGN = re.compile(r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
-ACCOUNT = re.compile(r"""(?ai)\b(?:user(?:name)?|login|account|client_?id)["']?\x20*[:=]\x20*["']?[A-Za-z0-9@_.-]+""")
+ACCOUNT = re.compile(r"""(?ai)(?<![A-Za-z0-9])(?:user(?:name)?|login|account|client_?id)["']?\x20*[:=]\x20*["']?[A-Za-z0-9@_.-]+""")
 KEY = re.compile(r"(?<![A-Za-z0-9+/])(?=[A-Za-z+/]*[0-9])(?=[0-9a-z+/]*[A-Z])(?=[0-9A-Z+/]*[a-z])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/])")
-ENDPOINT = re.compile(r"""https?://[^\s"'<>]+""")
+# Starts only where a run of scheme characters does, so long runs are read once.
+ENDPOINT = re.compile(r"""(?<![A-Za-z0-9+-])[0-9+-]*([A-Za-z][A-Za-z0-9+-]*://[^\s"'<>]+)""")
 
 Span = tuple[int, int]
 
@@ -75,7 +76,7 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
         strong = _merged(found["assign"] + found["hex"])
         found["key"] = near(weak, identifiers)
         found["account"] = near(accounts, _merged(weak + strong))
-        found["endpoint"] = near(near([m.span() for m in ENDPOINT.finditer(text)], identifiers), _merged(weak + strong))
+        found["endpoint"] = near(near([m.span(1) for m in ENDPOINT.finditer(text)], identifiers), _merged(weak + strong))
     return sorted(((kind, *span) for kind, spans in found.items() for span in spans),
                   key=lambda x: (x[1], KINDS.index(x[0]), x[2]))
 

@@ -20,40 +20,77 @@ def rank_file(tmp_path):
     return os.fspath(path)
 
 
+@pytest.fixture
+def model():
+    """A tree over 300 ids and a model with random weights throughout."""
+    rng = np.random.default_rng(5)
+    counts = rng.integers(1, 99, 300) + 0.5
+    tree = lm.build_tree(counts)
+    rows = rng.normal(0, 0.4, lm.Model(300).rows.shape)
+    return lm.Model(300, rows), tree, tree.leaning(counts), counts
+
+
 def test_windows_score_every_id_once():
-    classes = np.arange(60) % lm.CLASSES
-    offsets = np.array([0, 0, 1, 30, 30, 60])
-    given, goal = lm.cut_windows(classes, offsets)
-    assert sorted(goal[goal >= 0]) == list(range(60))
+    ids = np.arange(200) % 77
+    offsets = np.array([0, 0, 1, 100, 100, 200])
+    given, goal = lm.cut_windows(ids, offsets, 300)
+    assert sorted(goal[goal >= 0]) == list(range(200))
     for row, goals in zip(given, goal):
         for k, g in enumerate(goals[goals >= 0]):
             start = offsets[np.searchsorted(offsets, g, side="right") - 1]
-            assert row[lm.CONTEXT + k] == (classes[g - 1] if g > start else lm.START)
+            assert row[lm.CONTEXT + k] == (ids[g - 1] if g > start else 300)
+
 
+def test_probabilities_of_all_ids_add_up_to_one(model):
+    m, tree, leaning, counts = model
+    texts = np.concatenate([[7, 250, 31, k] for k in range(300)])
+    chance = 10 ** lm.id_log10(m, tree, leaning, texts, np.arange(0, 1201, 4))
+    assert abs(chance[3::4].sum() - 1) < 1e-6
+    m.nodes[:] = 0
+    plain = 10 ** lm.id_log10(m, tree, leaning, np.arange(300), np.array([0, 300]))
+    assert np.allclose(plain, counts / counts.sum(), rtol=1e-4)
 
-def test_later_ids_do_not_change_earlier_scores():
-    rng = np.random.default_rng(1)
-    given, wanted = rng.integers(0, lm.CLASSES, (3, lm.WINDOW)), rng.integers(0, lm.CLASSES, (3, lm.SCORED))
-    before = lm.class_log10(lm.start_model(), given, wanted)
-    given[:, -3:] = 0
-    after = lm.class_log10(lm.start_model(), given, wanted)
-    assert np.allclose(before[:, :-3], after[:, :-3]) and not np.allclose(before, after)
 
+def test_every_earlier_id_in_reach_counts_and_no_later_one(model):
+    m, tree, leaning, _ = model
+    ids, offsets = np.random.default_rng(1).integers(0, 300, 60), np.array([0, 60])
+    before = lm.id_log10(m, tree, leaning, ids, offsets)
+    for at in (28, 35, 50):
+        changed = ids.copy()
+        changed[at] = (ids[at] + 1) % 300
+        after = lm.id_log10(m, tree, leaning, changed, offsets)
+        assert np.allclose(before[:at], after[:at], atol=1e-9)
+        assert (np.abs(before[at + 1:] - after[at + 1:]) > 1e-9).all()
 
-def test_slopes_match_differences():
+
+def test_slopes_match_differences(model):
+    m, tree, leaning, _ = model
     rng = np.random.default_rng(0)
-    model = {k: v.astype(np.float64) for k, v in lm.start_model().items()}
-    given, wanted = rng.integers(0, lm.CLASSES, (4, lm.WINDOW)), rng.integers(0, lm.CLASSES, (4, lm.SCORED))
-    real = rng.random(wanted.shape) > 0.2
-    slope = lm.slopes(model, given, wanted, real)
-    for name, values in model.items():
-        at = (given[0, 7], 3) if name == "embed" else tuple(0 for _ in values.shape)
+    ids, offsets = rng.integers(0, 300, 150), np.array([0, 70, 150])
+    given, goal = lm.cut_windows(ids, offsets, m.start)
+    rows, slope = lm.slopes(m, tree, leaning, given, ids[goal], goal >= 0)
+    picked = [np.flatnonzero(rows == at)[0] for at in
+              (0, 40, *(m.begin[k] for k in ("mix", "back")), m.begin["mix"] + 1, m.begin["mix"] + 2,
+               m.begin["embed"] + ids[3], m.begin["embed"] + m.start, m.begin["nodes"] + 298)]
+    for k in picked:
         loss = []
         for step in (1e-4, -2e-4):
-            values[at] += step
-            loss.append(-(lm.class_log10(model, given, wanted) * real).sum() / real.sum() * math.log(10))
-        values[at] += 1e-4
-        assert abs((loss[0] - loss[1]) / 2e-4 - slope[name][at]) < 1e-6
+            m.rows[rows[k], 3] += step
+            loss.append(-lm.id_log10(m, tree, leaning, ids, offsets).mean() * math.log(10))
+        m.rows[rows[k], 3] += 1e-4
+        assert abs((loss[0] - loss[1]) / 2e-4 - slope[k, 3]) < 1e-6
+
+
+def test_learns_which_id_follows_which():
+    """Pairs of equally frequent ids: only the id before tells which comes next."""
+    rng = np.random.default_rng(2)
+    firsts = rng.integers(0, 20, 20000)
+    ids = np.stack((firsts, firsts + 20), axis=1).ravel()
+    trainer = lm.Trainer(lm.build_tree(np.bincount(ids, minlength=40) + 0.5))
+    trainer.learn(ids, np.arange(0, len(ids) + 1, 100))
+    trainer.finish()
+    chance = lm.id_log10(trainer.model, trainer.tree, trainer.tree.leaning(trainer.counts), ids[:2000], np.array([0, 2000]))
+    assert chance[1::2].mean() > math.log10(0.5)
 
 
 def test_scores(spark, rank_file, monkeypatch):

@@ -185,10 +185,13 @@ def group_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
 def keep_first(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row of ``docs`` for each group: that of the smallest id, or one of several equal to it.
 
-    Rows without an id all stay.
+    Texts are told apart by id and content, so different texts with the same id
+    stay. Rows without an id are grouped like others, and come after those with one.
     """
-    key = F.col(f"`{doc_id}`")
-    dropped = (group_documents(docs, doc_id, text).filter(F.col("doc_id") != F.col("component_id"))
-               .select(F.col("doc_id").alias("dropped_id")).distinct())
-    left = docs.join(dropped, key == F.col("dropped_id"), "left_anti")
-    return left.filter(key.isNotNull()).dropDuplicates([doc_id]).union(left.filter(key.isNull()))
+    key, body = F.col(f"`{doc_id}`"), F.col(f"`{text}`").cast("string")
+    mark = F.md5(F.concat_ws("\0", F.coalesce(key.cast("string"), F.lit("")), F.coalesce(body, F.lit(""))).cast("binary"))
+    marked = docs.select(mark.alias("mark"), key.alias("id"), body.alias("text"))
+    groups = group_documents(marked, "mark").select("doc_id", "component_id").distinct()
+    kept = (marked.select("mark", "id").join(groups, F.col("mark") == F.col("doc_id")).groupBy("component_id")
+            .agg(F.min(F.struct(F.col("id").isNull(), "id", "mark"))["mark"].alias("kept_mark")).select("kept_mark"))
+    return docs.join(kept, mark == F.col("kept_mark")).dropDuplicates(["kept_mark"]).drop("kept_mark")

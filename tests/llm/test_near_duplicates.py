@@ -86,3 +86,14 @@ def test_repeated_rows_missing_ids_and_no_rows(spark):
     got = sorted((r.doc_id or 0, r.component_id or 0) for r in near_duplicates.group_documents(docs).collect())
     assert got == [(0, 0), (0, 5), (2, 2), (5, 5), (5, 5)]
     assert near_duplicates.group_documents(docs.limit(0)).count() == 0
+
+
+def test_only_true_copies_go(spark):
+    """Ids that repeat or are missing; the texts are made up for the test."""
+    a, b, c, d = (" ".join(f"{x}{i}" for i in range(40)) for x in "abcd")
+    rows = [(3, a), (5, a), (5, b), (7, c), (7, d), (7, d), (None, d), (None, "only here"), (None, "only here"),
+            (10, "ten nine"), (9, "ten nine"), (11, None), (12, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sorted((str(r.doc_id), str(r.text)) for r in near_duplicates.keep_first(docs).collect())
+    assert got == sorted((str(i), str(t)) for i, t in [
+        (3, a), (5, b), (7, c), (7, d), (None, "only here"), (9, "ten nine"), (11, None), (12, "")])

@@ -123,3 +123,11 @@ def pack_documents(docs: DataFrame, rank_file: str, row_tokens: int = ROW_TOKENS
             yield from flush()
 
     return source.mapInArrow(run, PACKED.format(id_type))
+
+
+def write_packed(packed: DataFrame, folder: str) -> None:
+    """Store packed rows as a Parquet dataset in a new ``folder``; every task writes its own rows.
+
+    ``ids`` stays binary, so a reader maps it to integers without parsing.
+    """
+    packed.write.mode("errorifexists").parquet(folder)

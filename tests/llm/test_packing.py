@@ -61,3 +61,13 @@ def test_documents_come_back_whole(spark, rank_file):
         back.setdefault(doc, []).extend(parts[doc, at].tolist())
     assert {d: known.decode(ids) for d, ids in back.items()} == {d: t for d, t in texts.items() if t}
     assert packing.pack_documents(docs.limit(0), rank_file).count() == 0
+
+
+def test_written_rows_are_read_back(spark, rank_file, tmp_path):
+    docs = spark.createDataFrame([(i, "the cat " * i) for i in range(40)], "doc_id long, text string").repartition(3)
+    packed, folder = packing.pack_documents(docs, rank_file, row_tokens=16), os.fspath(tmp_path / "packed")
+    packing.write_packed(packed, folder)
+    back = spark.read.parquet(folder)
+    assert back.columns == packed.columns
+    assert sorted(map(str, back.collect())) == sorted(map(str, packed.collect()))
+    assert sum(len(r.ids) for r in back.collect()) == 4 * sum(r.n_tokens for r in back.collect()) > 0

@@ -7,8 +7,8 @@ get. A query first searches the rings with the highest bounds. That gives a scor
 to beat, and the remaining rings whose bound lies below it are left out.
 
 Equal vectors are searched once, and only the smallest ids among them kept: no
-others can be in a result. Rings are cut into blocks, so a crowded one is shared
-by many tasks.
+others can be in a result. Rings are cut into blocks, and so are the queries that
+search a ring, so a crowded one is shared by many tasks of bounded size.
 """
 
 from __future__ import annotations
@@ -26,6 +26,7 @@ from lakeforge.plans.common import materialize
 PIVOTS, RINGS = 16, 8
 SAMPLE_ROWS = 4096
 BLOCK_ROWS = 4096
+QUERY_ROWS = 4096
 EXACT_FLOAT = float(1 << 52)
 
 
@@ -95,6 +96,21 @@ def _best(table: pa.Table, dims: int, k: int) -> pa.Table:
     return pa.table({name: pa.array(v, pa.int64()) for name, v in out.items()})
 
 
+def _deal(chosen: DataFrame, index: DataFrame, n_blocks) -> DataFrame:
+    """Queries and stored vectors by ``ring``, ``block`` and ``part``: every block meets every part of the queries.
+
+    ``n_blocks`` is the number of blocks of a row's ring. Rings without queries are left out.
+    """
+    parts = F.broadcast(chosen.groupBy("ring").agg(F.ceil(F.count("*") / QUERY_ROWS).cast("int").alias("n_parts")))
+    asks = (chosen.join(parts, "ring").withColumn("block", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
+            .select("ring", "block", F.pmod(F.xxhash64("query"), "n_parts").cast("int").alias("part"),
+                    "query", "vector", F.lit(None).cast("array<long>").alias("ids")))
+    items = (index.join(parts, "ring").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)))
+             .select("ring", F.pmod(F.xxhash64("vector"), n_blocks).cast("int").alias("block"), "part",
+                     F.lit(None).cast("long").alias("query"), "vector", "ids"))
+    return asks.union(items)
+
+
 def nearest(vectors: DataFrame, is_query, k: int = 5, vec_id: str = "vec_id", vector: str = "vector") -> DataFrame:
     """``query_id``, ``rank`` from 1, ``vec_id`` and ``score`` of each query's ``k`` best others.
 
@@ -160,12 +176,8 @@ def nearest(vectors: DataFrame, is_query, k: int = 5, vec_id: str = "vec_id", ve
                  pa.array(number[ring], pa.int32())], ["query", "vector", "ring"])
 
     def search(queries: DataFrame) -> DataFrame:
-        asks = (queries.mapInArrow(choose, "query long, vector array<long>, ring int")
-                .withColumn("block", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
-                .select("ring", "block", "query", "vector", F.lit(None).cast("array<long>").alias("ids")))
-        items = index.select("ring", F.pmod(F.xxhash64("vector"), n_blocks).cast("int").alias("block"),
-                             F.lit(None).cast("long").alias("query"), "vector", "ids")
-        return materialize(spark, asks.union(items).groupBy("ring", "block").applyInArrow(
+        chosen = materialize(spark, queries.mapInArrow(choose, "query long, vector array<long>, ring int"), "vector-rings")
+        return materialize(spark, _deal(chosen, index, n_blocks).groupBy("ring", "block", "part").applyInArrow(
             lambda table: _best(table, dims, k + 1), "query long, id long, score long"), "vector-scores")
 
     best = Window.partitionBy("query").orderBy(F.col("score").desc(), "id")

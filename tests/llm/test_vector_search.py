@@ -16,6 +16,7 @@ def by_hand(vectors, queries, k):
 @pytest.mark.parametrize("scale", [1, 10**6])
 def test_results_equal_brute_force(spark, monkeypatch, scale):
     monkeypatch.setattr(vector_search, "BLOCK_ROWS", 40)
+    monkeypatch.setattr(vector_search, "QUERY_ROWS", 10)
     rng = np.random.default_rng(8)
     centres = rng.normal(0, 60, (6, 12))
     vectors = {i: ((centres[i % 6] + rng.normal(0, 9, 12)).astype(int) * scale).tolist() for i in range(500)}
@@ -47,3 +48,14 @@ def test_few_or_no_vectors(spark):
     got = sorted(tuple(r) for r in vector_search.nearest(docs, F.lit(True)).collect())
     assert got == [(0, 1, 1, 3), (1, 1, 0, 3)]
     assert vector_search.nearest(docs.limit(0), F.lit(True)).count() == 0
+
+
+def test_groups_hold_a_bounded_number_of_queries(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "QUERY_ROWS", 50)
+    chosen = spark.range(1000).select(F.col("id").alias("query"), F.array("id").alias("vector"), F.lit(3).alias("ring"))
+    index = spark.range(60).select(F.array("id").alias("vector"), F.array("id").alias("ids"), (F.col("id") % 2 + 3).cast("int").alias("ring"))
+    groups = (vector_search._deal(chosen, index, F.lit(2)).groupBy("ring", "block", "part")
+              .agg(F.count("query").alias("asks"), F.count("ids").alias("stored")).collect())
+    assert {(r.ring, r.block, r.part) for r in groups} == {(3, b, p) for b in range(2) for p in range(20)}
+    assert max(r.asks for r in groups) < 100 and sum(r.asks for r in groups) == 2 * 1000
+    assert sum(r.stored for r in groups) == 20 * 30

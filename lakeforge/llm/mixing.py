@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 WORD = r"[^\x20\x09-\x0D]+"
+SPACED_WORD = r"[\x20\x09-\x0D]*" + WORD
 BUCKET_BITS = 10
 
 
@@ -109,14 +110,15 @@ def mix_documents(docs: DataFrame, measured: DataFrame, seed: int, **options) ->
     """The documents of the mix, as often as they are taken, with the columns of ``docs``.
 
     ``docs`` has ``doc_id``, ``text`` and ``source``. A document taken in part
-    keeps its first words, joined by blanks; ``n_chars``, if there, follows.
+    keeps its first words, with line breaks and blanks as they were; ``n_chars``, if
+    there, follows.
     A source of no words gives nothing.
     """
     plan = plan_mix(measured, **options).withColumnRenamed("source", "plan_source")
     size, key = word_count(F.col("d.text")), shuffle_key(F.col("d.doc_id"), F.col("d.text"), seed)
     some = F.when(key < F.col("cut"), F.col("d.text")).when(
         (key == F.col("cut")) & (F.col("part") > 0),
-        F.array_join(F.slice(F.regexp_extract_all("d.text", F.lit(WORD), F.lit(0)), 1, F.col("part").cast("int")), " "))
+        F.array_join(F.slice(F.regexp_extract_all("d.text", F.lit(SPACED_WORD), F.lit(0)), 1, F.col("part").cast("int")), ""))
     whole = F.array_repeat(F.col("d.text"), F.col("repeats").cast("int"))
     copies = F.concat(whole, F.when(some.isNotNull(), F.array(some)).otherwise(F.array().cast("array<string>")))
     rows = (docs.alias("d").join(F.broadcast(plan), F.col("d.source").eqNullSafe(F.col("plan_source")))

@@ -58,6 +58,14 @@ def test_targets_and_taken_words(spark):
         assert by_doc.get(i, 0) <= 3 * len(WORD.findall(text or "")) * (2 if i == 903 else 1)
 
 
+def test_a_text_taken_in_part_keeps_its_line_breaks(spark):
+    texts = {i: "\n  one\ttwo  three\r\n\nfour\n" * 5 for i in range(3)}
+    docs = spark.createDataFrame([(i, t, "abc"[i]) for i, t in texts.items()], "doc_id long, text string, source string")
+    mixed = [(r.doc_id, r.text) for r in mixing.mix_documents(docs, measure(docs), seed=1).collect()]
+    assert any(t != texts[i] for i, t in mixed)
+    assert all(texts[i].startswith(t) for i, t in mixed)
+
+
 def test_runs_agree_and_seeds_differ(spark):
     docs, _ = corpus(spark)
 

@@ -11,7 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeforge.llm import byte_pairs, chat, language_model, mixing, near_duplicates, packing, quality_classifier, quality_rules, secrets, vector_search
+from lakeforge.llm import (
+    byte_pairs, chat, filter_audit, language_model, line_dedup, mixing, near_duplicates, packing, quality_classifier,
+    quality_rules, secrets, vector_search)
 from lakeforge.plans.common import materialize
 from lakeforge.sources.tables import read_table
 
@@ -123,3 +125,21 @@ def nearest_embeddings(spark: SparkSession, base: str) -> DataFrame:
     rows = read_table(spark, base, "embeddings").filter(finite).select(
         "vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 256)).alias("vector"))
     return vector_search.nearest(rows, F.col("vec_id") % 50 == 0, k=5)
+
+
+def deduplicated_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Every document without the lines that ten or more documents share: line counts and a checksum."""
+    docs = read_table(spark, base, "documents")
+    lines, kept = line_dedup.split_lines(F.col("text")), line_dedup.kept_lines(F.col("text"), F.col("keep"))
+    n_lines = F.size(lines).cast("long")
+    return (line_dedup.with_bitmaps(docs, line_dedup.drop_bitmaps(docs, min_docs=10))
+            .select("doc_id", n_lines.alias("n_lines"), kept.alias("kept"))
+            .select("doc_id", "n_lines", (F.col("n_lines") - F.size("kept")).alias("n_dropped"),
+                    F.sha2(F.array_join("kept", "\n").cast("binary"), 256).alias("kept_sha256")))
+
+
+def filter_order_audit(spark: SparkSession, base: str) -> DataFrame:
+    """What five text filters remove from every source, step by step, in each order in which they could run."""
+    failures = filter_audit.text_failures(F.col("text"))
+    counts = filter_audit.count_failures(read_table(spark, base, "documents"), read_table(spark, base, "labels"), failures)
+    return filter_audit.audit_orders(counts, "".join(failures) + "E")

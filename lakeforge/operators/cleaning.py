@@ -130,7 +130,8 @@ def nullify_sentinels(df: DataFrame, values: Sequence[str] = presets.SENTINELS)
 
 def silver_transform(df: DataFrame, order: str = "intended",
                      drop: Sequence[str] = presets.DROPPED_COLUMNS,
-                     codebook: Mapping[str, Mapping[object, str]] = presets.CODEBOOK) -> DataFrame:
+                     codebook: Mapping[str, Mapping[object, str]] = presets.CODEBOOK,
+                     assets: Sequence[str] = presets.SCORED_ASSETS) -> DataFrame:
     """The silver cleaning chain, one narrow projection end to end.
 
     ``order="intended"`` looks income up on the raw band letters before decoding,
@@ -149,11 +150,11 @@ def silver_transform(df: DataFrame, order: str = "intended",
     out = nullify_sentinels(out)
     if order == "reference":
         out = add_income(out)
-    out = add_membership_flags(out)
-    out = add_composite_index(out)
+    out = add_membership_flags(out, assets)
+    out = add_composite_index(out, assets) if assets else out
     # Derived columns go last, in a fixed order, after the input columns.
     derived = [presets.STATE_PART_COLUMN, presets.INCOME_COLUMN] + \
-        [a + presets.FLAG_SUFFIX for a in presets.SCORED_ASSETS] + [presets.INDEX_COLUMN]
+        [a + presets.FLAG_SUFFIX for a in assets] + [presets.INDEX_COLUMN]
     base = [c for c in out.columns if c not in derived]
     return out.select(*[F.col(f"`{c}`") for c in base + [d for d in derived if d in out.columns]])
 

@@ -11,6 +11,7 @@ lines already known to have the header's field count.
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,7 +48,7 @@ def read_export_lines(spark: SparkSession, path: str | Sequence[str], encoding:
         obj = file_path
         order = F.lpad(F.col("_metadata.file_block_start").cast("string"), 20, "0")
     scanned = raw.select(
-        F.regexp_replace(F.decode(F.col("value").cast("binary"), encoding), "\r$", "").alias("line"),
+        F.regexp_replace(F.decode(F.col("value").cast("binary"), encoding), r"\r\z", "").alias("line"),
         decoded(name).alias("file_name"),
         obj.alias("_object"),
         order.alias("_split"),
@@ -104,21 +105,28 @@ def header_names(lines: DataFrame, sep: str = presets.CSV_SEPARATOR) -> list[str
     return heads[0].split(sep)
 
 
+def header_fields(header: str, sep: str = presets.CSV_SEPARATOR) -> list[str]:
+    """Column names of one header line, which may be quoted like any field."""
+    return next(csv.reader([header], delimiter=sep), [])
+
+
 def split_fields(data_lines: DataFrame, names: Sequence[str], sep: str = presets.CSV_SEPARATOR,
-                 missing: Sequence[str] = presets.MISSING_TOKENS) -> DataFrame:
+                 missing: Sequence[str] = presets.MISSING_TOKENS, wanted: Sequence[str] | None = None) -> DataFrame:
     """Parse data lines into one text column per header name; missing tokens -> null.
 
     Quotes enclose fields holding the separator or quotes, and a doubled quote
-    inside them stands for one quote.
+    inside them stands for one quote. With ``wanted``, only those columns that the
+    header has are returned, in that order; a name that it repeats means its first field.
     """
-    schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
+    schema = T.StructType([T.StructField(f"f{i}", T.StringType()) for i in range(len(names))])
     opts = {"sep": sep, "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false",
             "ignoreTrailingWhiteSpace": "false", "mode": "PERMISSIVE", "nullValue": "\u0000",
             "emptyValue": ""}
     parsed = data_lines.withColumn("_f", F.from_csv(F.col("line"), schema.toDDL(), opts))
     keep = [c for c in data_lines.columns if c != "line"]
+    places = list(enumerate(names)) if wanted is None else [(names.index(n), n) for n in wanted if n in names]
     return parsed.select(*keep, *[
-        F.when(~F.col(f"_f.`{n}`").isin(list(missing)), F.col(f"_f.`{n}`")).alias(n) for n in names])
+        F.when(~F.col(f"_f.f{i}").isin(list(missing)), F.col(f"_f.f{i}")).alias(n) for i, n in places])
 
 
 def type_fields(text: DataFrame, schema: T.StructType) -> DataFrame:

@@ -126,7 +126,7 @@ def exports_stream(spark: SparkSession, landing: str, bronze: str, quarantine: s
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         scanned = batch.select(
-            F.regexp_replace(F.decode(F.col("value").cast("binary"), encoding), "\r$", "").alias("line"),
+            F.regexp_replace(F.decode(F.col("value").cast("binary"), encoding), r"\r\z", "").alias("line"),
             "file_name", "_path",
             F.lpad(F.col("_block").cast("string"), 20, "0").alias("_split"),
             F.monotonically_increasing_id().alias("_seq"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from lakeforge.sources.scratch import materialize
 
 
-def _repeated(df: DataFrame, key: str, *measures) -> DataFrame:
+def repeated_keys(df: DataFrame, key: str, *measures) -> DataFrame:
     """Keys (as ``_key``) of more than one row, with ``copies`` and other measures."""
     found = df.groupBy(F.col(f"`{key}`").alias("_key")).agg(F.count(F.lit(1)).alias("copies"), *measures)
     return materialize(df.sparkSession, found.filter(F.col("copies") > 1), "repeated-keys")
@@ -26,7 +26,7 @@ def dedupe_last(df: DataFrame, key: str, order_col: str) -> DataFrame:
     ``order_col`` must differ between the rows of a key and never be null, such as
     a position in the file. Null keys count as one key.
     """
-    last = _repeated(df, key, F.max(order_col).alias("_last"))
+    last = repeated_keys(df, key, F.max(order_col).alias("_last"))
     return (df.join(last, F.col(f"`{key}`").eqNullSafe(F.col("_key")), "left")
             .filter(F.col("_last").isNull() | (F.col(order_col) == F.col("_last")))
             .select(*[F.col(f"`{c}`") for c in df.columns]))
@@ -39,6 +39,6 @@ def duplicate_versions(df: DataFrame, key: str) -> DataFrame:
     Rows with a repeated key are collapsed by grouping on every column, and the
     per-key totals come from that (much smaller) table.
     """
-    several = df.join(_repeated(df, key), F.col(f"`{key}`").eqNullSafe(F.col("_key")), "left_semi")
+    several = df.join(repeated_keys(df, key), F.col(f"`{key}`").eqNullSafe(F.col("_key")), "left_semi")
     per_row = several.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias("_n"))
     return per_row.groupBy(key).agg(F.sum("_n").cast("bigint").alias("copies"), F.count(F.lit(1)).alias("versions"))

@@ -100,3 +100,18 @@ def running_max_before(df: DataFrame, order_col: str, value_col: str, name: str,
     out = _join_summary(with_b.withColumn("_inner", inner), prior, ["_bucket"])
     best: Column = F.greatest(F.col("_prior"), F.col("_inner"))
     return out.withColumn(name, best).drop("_bucket", "_prior", "_inner")
+
+
+def with_previous(df: DataFrame, key: str, order_col: str, name: str, bucket_width: int = 100_000) -> DataFrame:
+    """Add the next smaller ``order_col`` among the rows with the same ``key``; null for the first.
+
+    ``order_col`` must be a non-negative integer, unique within the key. A window looks back
+    inside buckets of ``order_col``; only a bucket's first row of a key looks further, in
+    a summary with one row per key and bucket. Rows with a null key are left out.
+    """
+    with_b = df.filter(F.col(key).isNotNull()).withColumn("_bucket", F.floor(F.col(order_col) / bucket_width))
+    last = with_b.groupBy(key, "_bucket").agg(F.max(order_col).alias("_last"))
+    before = last.select(key, "_bucket", F.lag("_last").over(Window.partitionBy(key).orderBy("_bucket")).alias("_before"))
+    inside = F.lag(order_col).over(Window.partitionBy(key, "_bucket").orderBy(order_col))
+    out = _join_summary(with_b.withColumn("_inside", inside), before, [key, "_bucket"])
+    return out.withColumn(name, F.coalesce("_inside", "_before")).drop("_bucket", "_inside", "_before")

@@ -9,6 +9,10 @@ write leaves the previous version readable.
 
 from __future__ import annotations
 
+import base64
+import hashlib
+import re
+import unicodedata
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -17,18 +21,39 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakeforge.sources import paths
 
+# Holds a table's exact name (base64 of its UTF-8 bytes), which the identifier may not spell out.
+NAME_PROPERTY = "published.name"
+
 
 def quote(name: str) -> str:
     """Quote an identifier (backticks doubled)."""
     return "`" + name.replace("`", "``") + "`"
 
 
-def table_identifier(folder: str) -> str:
-    """Catalog name for a folder: letters, digits and '_' only (the session
-    catalog rejects blanks and accents); other characters become '_'."""
-    import unicodedata
-    plain = unicodedata.normalize("NFKD", folder).encode("ascii", "ignore").decode("ascii")
-    return "".join(ch if ch.isalnum() or ch == "_" else "_" for ch in plain) or "_"
+def table_identifier(name: str) -> str:
+    """The catalog's identifier for a table of this exact name.
+
+    The session catalog takes letters without accents, digits and '_', and reads capitals as
+    small letters. A name within these limits is its own identifier; any other gets a
+    readable stem and a checksum, so that names which differ only in an accent,
+    a blank or a capital stay apart.
+    """
+    if re.fullmatch("[a-z0-9_]+", name):
+        return name
+    plain = unicodedata.normalize("NFKD", name).encode("ascii", "ignore").decode("ascii").lower()
+    return f"{re.sub('[^a-z0-9]+', '_', plain).strip('_')}_{hashlib.sha256(name.encode()).hexdigest()[:16]}"
+
+
+def read_published(spark: SparkSession, database: str, name: str) -> DataFrame:
+    """The published table of exactly this name."""
+    return spark.table(f"{quote(database)}.{quote(table_identifier(name))}")
+
+
+def published_names(spark: SparkSession, database: str) -> list[str]:
+    """Exact names of all tables published to a database, sorted."""
+    views = [v["viewName"] for v in spark.sql(f"SHOW VIEWS IN {quote(database)}").collect() if not v["isTemporary"]]
+    found = [spark.sql(f"SHOW TBLPROPERTIES {quote(database)}.{quote(v)} ('{NAME_PROPERTY}')").first()["value"] for v in views]
+    return sorted(base64.b64decode(name).decode() for name in found)
 
 
 @dataclass(frozen=True)
@@ -40,12 +65,12 @@ class Published:
 
 def publish_dataframe(spark: SparkSession, df: DataFrame, database: str, table: str, warehouse: str) -> str:
     """Write ``df`` to a new version folder and point ``database.table`` at it."""
-    table = table_identifier(table)
+    name, table = base64.b64encode(table.encode()).decode(), table_identifier(table)
     version = f"{warehouse.rstrip('/')}/{table}/v-{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(version)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote(database)}")
-    spark.sql(f"CREATE OR REPLACE VIEW {quote(database)}.{quote(table)} AS "
-              f"SELECT * FROM parquet.{quote(version)}")
+    spark.sql(f"CREATE OR REPLACE VIEW {quote(database)}.{quote(table)} "
+              f"TBLPROPERTIES ('{NAME_PROPERTY}' = '{name}') AS SELECT * FROM parquet.{quote(version)}")
     return version
 
 
@@ -80,14 +105,10 @@ def publish_folders(spark: SparkSession, silver_base: str, database: str, wareho
     ``*suffix`` file at any depth below its folder (partition directories are
     read as plain folders, so only data columns are published). Loose files
     under the base and non-Parquet files are ignored. Columns of all files are
-    kept. Nothing is published if two folders would give the same table name.
+    kept. ``read_published`` finds a table by its folder's exact name.
     """
-    folders, taken, out = folder_tables(spark, silver_base, suffix), {}, []
-    for name, _ in folders:
-        other = taken.setdefault(table_identifier(name).lower(), name)
-        if other != name:
-            raise ValueError(f"folders {other!r} and {name!r} would become the same table")
-    for name, folder in folders:
+    out = []
+    for name, folder in folder_tables(spark, silver_base, suffix):
         df = read_folder(spark, folder, suffix)
         files = len(df.inputFiles())
         out.append(Published(name, publish_dataframe(spark, df, database, name, warehouse), files))

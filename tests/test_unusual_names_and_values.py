@@ -1,8 +1,5 @@
 """Names with blanks and accents, drifting columns, and values that look like something else."""
 
-import os
-
-import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,12 +16,15 @@ def test_csv_read_back_keeps_a_row_that_looks_like_the_header(spark, tmp_path):
     assert sorted(map(tuple, back.collect())) == [("name", "1"), ("x", "2")]
 
 
-def test_folders_that_give_one_table_name_are_refused(spark, tmp_path):
-    for folder in ("São", "Sao"):
-        spark.range(2).write.parquet(str(tmp_path / "silver" / folder))
-    with pytest.raises(ValueError, match="same table"):
-        catalog.publish_folders(spark, str(tmp_path / "silver"), "clash", str(tmp_path / "gold"))
-    assert not os.path.exists(tmp_path / "gold")
+def test_tables_keep_the_exact_names_of_their_folders(spark, tmp_path):
+    names = ["São", "Sao", "sao", "Região Sul", "Regiao Sul", "Centro-Oeste", "it's", "plain_1"]
+    for rows, folder in enumerate(names, 1):
+        spark.range(rows).write.parquet(str(tmp_path / "silver" / folder))
+    for _ in range(2):
+        published = catalog.publish_folders(spark, str(tmp_path / "silver"), "exact_names", str(tmp_path / "gold"))
+        assert sorted(p.table for p in published) == sorted(names) == catalog.published_names(spark, "exact_names")
+    assert [catalog.read_published(spark, "exact_names", n).count() for n in names] == list(range(1, len(names) + 1))
+    assert catalog.table_identifier("plain_1") == "plain_1"
 
 
 def test_publish_keeps_the_columns_of_all_files(spark, tmp_path):

@@ -130,8 +130,8 @@ def fit_difficulties(sheets: DataFrame, items: DataFrame, tolerance: float = 1e-
     """
     spark = sheets.sparkSession
     posed = F.array_join(F.transform("outcomes", lambda o: F.when(o.isNull(), "0").otherwise("1")), "")
-    profiles = materialize(spark, sheets.groupBy("subject", "booklet", posed.alias("posed"), "right")
-                           .agg(F.count(F.lit(1)).alias("sheets")).filter(F.col("posed").contains("1")), "answer-profiles")
+    profiles = materialize(spark, sheets.groupBy("subject", "booklet", F.rtrim(posed, F.lit("0")).alias("posed"), "right")
+                           .agg(F.count(F.lit(1)).alias("sheets")).filter("posed != ''"), "answer-profiles")
     booklets: dict[tuple[str, int], Booklet] = {}
     for name, some in items.select("subject", "booklet", "item", "correct").toPandas().groupby(["subject", "booklet"]):
         correct = np.zeros(some["item"].max())

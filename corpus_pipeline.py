@@ -41,10 +41,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Token ids of every document."""
-    coder = byte_pairs.BytePairs(spark, byte_pairs.read_ranks(queries.rank_file()))
-    coder.learn_common(docs)
-    return docs.select("doc_id", "source", coder.encode(F.col("text")).alias("ids")).withColumn(
-        "n_tokens", F.size("ids"))
+    return byte_pairs.encode(docs.select("doc_id", "source", "text"), queries.rank_file()).withColumn("n_tokens", F.size("ids"))
 
 
 STAGES = [

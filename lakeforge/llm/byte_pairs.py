@@ -1,140 +1,184 @@
-"""Byte-level BPE encoding and decoding as Spark expressions.
-
-A text is split into words by a pattern. A word starts as its single bytes;
-the neighbouring pair that is the token of the lowest rank is merged, leftmost
-first, until no pair is a token. Higher-order functions fold these merges over
-the bytes. Tokens are looked up in a literal map, kept in buckets by hash.
-
-Most words of a corpus are a few common ones. The fold runs once over the
-distinct words of a sample, and the commonest results become a second literal
-map. Words that it lacks are folded where they occur, so the sample changes only
-the speed. No text is shuffled, and nothing depends on the number of different
-words.
-
-Bytes are written as the Latin-1 characters of the same numbers, because
-literal maps are read from JSON, which has no binary keys.
+"""Byte-level BPE encoding and decoding of whole tables.
+
+A text is split into words by a pattern. A word starts as its single bytes; the
+neighbouring pair that is the token of the lowest rank is merged, leftmost first, until
+no pair is a token. Each task folds these merges over the bytes of many different words
+at once, as rows of a matrix, and keeps the ids of the words it has met. A word is
+folded again only after that memory was full and emptied. No text is shuffled, and
+nothing depends on the number of different words. Decoding joins the bytes of the ids.
 """
 
 from __future__ import annotations
 
-import base64
-import json
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-PATTERN = r"(?U)'(?:[stmd]|re|ve|ll)| ?(?:\p{L}++|\p{N}++|[^\s\p{L}\p{N}]++)|\s+(?!\S)|\s+"
-BUCKETS = 1 << 16
-COMMON_WORDS = 1 << 17
-SAMPLE_ROWS = 20_000
-NO_TOKEN = (1 << 31) - 1
-
+import heapq
+from collections.abc import Iterator
+from functools import lru_cache
 
-def read_ranks(path: str) -> dict[bytes, int]:
-    """Tokens and their ranks: a base64 token and its rank on every line of a file."""
-    with open(path, "rb") as file:
-        return {base64.b64decode(a): int(b) for a, b in (line.split() for line in file if line.strip())}
+import numpy as np
+import pyarrow as pa
+import regex
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 
+from lakeforge.llm.tokenizer import PATTERN, read_rank_file, tokens_by_id
+from lakeforge.llm.words import slices
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body`` of a value that is computed once."""
-    return F.transform(F.array(value), body)[0]
+KNOWN_WORDS = 1 << 18
+LONG = 48
+CELLS = 1 << 20
+DECODED_ROWS = 500
+NONE = np.int64(1 << 40)
+_WORD = regex.compile(PATTERN)
 
 
-def _bucket(key: Column) -> Column:
-    return F.pmod(F.hash(key), F.lit(BUCKETS))
-
-
-def _literal_map(entries: DataFrame, value_type: str) -> Column:
-    """A bounded table of ``key`` and ``value`` as a literal: one small map for each bucket."""
-    found = (entries.groupBy(_bucket(F.col("key")).alias("bucket"))
-             .agg(F.to_json(F.map_from_entries(F.collect_list(F.struct("key", "value")))).alias("map")).toArrow())
-    buckets = ["{}"] * BUCKETS
-    for bucket, text in zip(found.column("bucket").to_pylist(), found.column("map").to_pylist()):
-        buckets[bucket] = text
-    return F.from_json(F.lit(f"[{','.join(buckets)}]"), f"array<map<string,{value_type}>>")
+class BytePairs:
+    """One vocabulary; ``ranks`` must hold all single bytes. A token's rank is its id."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.ranks, self.pieces = ranks, {rank: token for token, rank in ranks.items()}
+        self._bytes = np.array([ranks[bytes([b])] for b in range(256)], dtype=np.int64)
+        pairs = {ranks[token[:k]] << 32 | ranks[token[k:]]: rank for token, rank in ranks.items()
+                 for k in range(1, len(token)) if token[:k] in ranks and token[k:] in ranks}
+        self._pairs = np.array(sorted(pairs), dtype=np.int64)
+        self._ranks = np.array([pairs[p] for p in self._pairs.tolist()] + [NONE], dtype=np.int64)
+        self._pairs = np.append(self._pairs, np.iinfo(np.int64).max)
+        self._known: dict[str, bytes] = {}
+
+    def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Ranks of the tokens that pairs of tokens make; NONE for others."""
+        pair = left << 32 | right
+        at = np.searchsorted(self._pairs, pair)
+        return np.where(self._pairs[at] == pair, self._ranks[at], NONE)
+
+    def _fold(self, tokens: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Merge the tokens on every row; gives the rows that are done, and their tokens, as they finish."""
+        rows = np.arange(len(tokens))
+        ranks = self._rank(tokens[:, :-1], tokens[:, 1:])
+        while len(rows):
+            place = ranks.argmin(axis=1) if ranks.shape[1] else np.zeros(len(rows), dtype=np.int64)
+            least = ranks[np.arange(len(rows)), place] if ranks.shape[1] else np.full(len(rows), NONE)
+            done = least == NONE
+            if done.any():
+                yield rows[done], tokens[done]
+                rows, tokens, ranks, place, least = (x[~done] for x in (rows, tokens, ranks, place, least))
+            if not len(rows):
+                return
+            each, column = np.arange(len(rows)), np.arange(tokens.shape[1] - 1)
+            later = column > place[:, None]
+            tokens = np.where(later, tokens[:, 1:], tokens[:, :-1])
+            tokens[each, place] = least
+            ranks = np.where(later[:, :-1], ranks[:, 1:], ranks[:, :-1]) if len(column) > 1 else ranks[:, :0]
+            if ranks.shape[1]:
+                some = place < ranks.shape[1]
+                ranks[each[some], place[some]] = self._rank(least[some], tokens[each[some], place[some] + 1])
+                some = place > 0
+                ranks[each[some], place[some] - 1] = self._rank(tokens[each[some], place[some] - 1], least[some])
+
+    def _fold_long(self, word: bytes) -> np.ndarray:
+        """Merge the tokens of one long word, with the pairs in a heap."""
+        tokens = self._bytes[np.frombuffer(word, dtype=np.uint8)].tolist()
+        before, after = list(range(-1, len(tokens) - 1)), [*range(1, len(tokens)), -1]
+        first = self._rank(np.array(tokens[:-1]), np.array(tokens[1:])).tolist()
+        known = {}
+        heap = [(rank, k, tokens[k], tokens[k + 1]) for k, rank in enumerate(first) if rank < NONE]
+        heapq.heapify(heap)
+        while heap:
+            rank, k, left, right = heapq.heappop(heap)
+            n = after[k]
+            if tokens[k] != left or n < 0 or tokens[n] != right:
+                continue
+            tokens[k], tokens[n], after[k] = rank, -1, after[n]
+            if after[k] >= 0:
+                before[after[k]] = k
+            for a, b in ((before[k], k), (k, after[k])):
+                if a >= 0 and b >= 0:
+                    pair = tokens[a], tokens[b]
+                    if pair not in known:
+                        known[pair] = int(self._rank(np.array(pair[:1]), np.array(pair[1:]))[0])
+                    if known[pair] < NONE:
+                        heapq.heappush(heap, (known[pair], a, *pair))
+        return np.array([t for t in tokens if t >= 0])
+
+    def _learn(self, words: list[str]) -> None:
+        """Find the ids of words and remember them, four bytes each. A word that is a token needs no merges."""
+        by_length: dict[int, list[str]] = {}
+        for word in words:
+            data = word.encode()
+            if data in self.ranks:
+                self._known[word] = self.ranks[data].to_bytes(4, "little")
+            else:
+                by_length.setdefault(len(data), []).append(word)
+        for length, some in by_length.items():
+            if length > LONG:
+                self._known.update((w, self._fold_long(w.encode()).astype("<u4").tobytes()) for w in some)
+                continue
+            for k in range(0, len(some), CELLS // length):
+                part = some[k:k + CELLS // length]
+                tokens = self._bytes[np.frombuffer("".join(part).encode(), dtype=np.uint8)].reshape(-1, length)
+                for rows, found in self._fold(tokens):
+                    size, data = 4 * found.shape[1], found.astype("<u4").tobytes()
+                    self._known.update((part[r], data[i * size:(i + 1) * size]) for i, r in enumerate(rows.tolist()))
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """The ids of every text as little-endian unsigned 32-bit integers; a null text has none."""
+        words = [_WORD.findall(t) if t else [] for t in texts]
+        new = set().union(*words)
+        if len(self._known) + len(new) > KNOWN_WORDS:
+            self._known = {w: self._known[w] for w in new if w in self._known}
+        self._learn([w for w in new if w not in self._known])
+        return [b"".join(map(self._known.__getitem__, some)) for some in words]
+
+    def decode(self, ids: list[int]) -> bytes:
+        """The bytes that the ids stand for."""
+        return b"".join(map(self.pieces.__getitem__, ids))
 
 
-def _look_up(table: Column, key: Column) -> Column:
-    return F.get(table, _bucket(key))[key]
+@lru_cache(maxsize=1)
+def _coder(ranks: bytes) -> BytePairs:
+    return BytePairs({token: rank for rank, token in tokens_by_id(ranks).items()})
 
 
-def _merge(state: Column, place: Column, rank: Callable[[Column], Column]) -> Column:
-    """Join the tokens at ``place`` and after it, and rank the two new pairs."""
-    tokens, ranks, none = state.tokens, state.ranks, F.array().cast("array<int>")
+def _id_lists(packed: list[bytes]) -> pa.Array:
+    offsets = np.cumsum([0, *map(len, packed)]) // 4
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(packed), dtype="<i4")))
 
-    def joined(token: Column) -> Column:
-        left = F.when(place > 1, F.array(rank(F.concat(F.get(tokens, place - 2), token)))).otherwise(none)
-        right = F.when(place < F.size(ranks), F.array(rank(F.concat(token, F.get(tokens, place + 1))))).otherwise(none)
-        return F.struct(
-            F.concat(F.slice(tokens, F.lit(1), place - 1), F.array(token),
-                     F.slice(tokens, place + 2, F.size(tokens))).alias("tokens"),
-            F.concat(F.slice(ranks, F.lit(1), F.greatest(place - 2, F.lit(0))), left, right,
-                     F.slice(ranks, place + 2, F.size(tokens))).alias("ranks"))
 
-    return _let(F.concat(F.get(tokens, place - 1), F.get(tokens, place)), joined)
+def encode(docs: DataFrame, ranks_file: str, text: str = "text", packed: bool = False) -> DataFrame:
+    """Put a column ``ids`` in place of every row's text; a null text has no ids.
 
+    Ids are an array of integers, or with ``packed`` binary: four bytes each, the lowest first. A
+    column ``ids`` that was there before gives way.
+    """
+    ranks = docs.sparkSession.sparkContext.broadcast(read_rank_file(ranks_file))
+    kept = [f for f in docs.schema.fields if f.name not in (text, "ids")]
+    places = [docs.columns.index(f.name) for f in kept]
 
-def fold_merges(word: Column, ranks: Column) -> Column:
-    """The ids of one word, with the literal map of all ranks."""
-    def rank(token: Column) -> Column:
-        return F.coalesce(_look_up(ranks, token), F.lit(NO_TOKEN))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, text):
+            found = _coder(ranks.value).encode(part.column(text).to_pylist())
+            ids = pa.array(found, pa.binary()) if packed else _id_lists(found)
+            yield pa.RecordBatch.from_arrays([*[part.column(k) for k in places], ids], [*[f.name for f in kept], "ids"])
 
-    def step(state: Column, _: Column) -> Column:
-        return _let(F.array_min(state.ranks), lambda least: F.when(
-            least < NO_TOKEN, _let(F.array_position(state.ranks, least).cast("int"),
-                                   lambda place: _merge(state, place, rank))).otherwise(state))
+    kind = T.BinaryType() if packed else T.ArrayType(T.IntegerType())
+    return docs.mapInArrow(run, T.StructType([*kept, T.StructField("ids", kind)]))
 
-    def merged(text: Column) -> Column:
-        places = F.sequence(F.lit(1), F.length(text))
-        later = F.slice(places, 2, F.length(text))
-        start = F.struct(F.transform(places, lambda i: F.substring(text, i, F.lit(1))).alias("tokens"),
-                         F.transform(later, lambda i: rank(F.substring(text, i - 1, F.lit(2)))).alias("ranks"))
-        return F.aggregate(later, start, step, lambda state: F.transform(state.tokens, rank))
 
-    return _let(F.decode(word.cast("binary"), "ISO-8859-1"), lambda text: _let(
-        rank(text), lambda whole: F.when(whole < NO_TOKEN, F.array(whole)).otherwise(merged(text))))
+def decode(rows: DataFrame, ranks_file: str) -> DataFrame:
+    """Add the bytes ``decoded`` that the ``ids`` of every row stand for, in either form that ``encode`` gives.
 
+    Null ids give null. A column ``decoded`` that was there before gives way.
+    """
+    ranks = rows.sparkSession.sparkContext.broadcast(read_rank_file(ranks_file))
+    kept = [f for f in rows.schema.fields if f.name != "decoded"]
+    places = [rows.columns.index(f.name) for f in kept]
 
-class BytePairs:
-    """Encoder and decoder for one vocabulary; ``ranks`` must hold all single bytes."""
-
-    def __init__(self, spark: SparkSession, ranks: dict[bytes, int]):
-        names = [(token.decode("latin-1"), rank) for token, rank in ranks.items()]
-        self._ranks = _literal_map(spark.createDataFrame(names, "key string, value int"), "int")
-        by_rank = {rank: token for token, rank in names}
-        self._tokens = [by_rank.get(k, "") for k in range(max(by_rank) + 1)]
-        self._common = F.array().cast("array<map<string,array<int>>>")
-
-    def learn_common(self, docs: DataFrame, text: str = "text") -> None:
-        """Fold the commonest words of about ``SAMPLE_ROWS`` texts in advance."""
-        share = min(1.0, SAMPLE_ROWS / max(1, docs.count()))
-        words = docs.sample(fraction=share, seed=5).select(F.explode(self.words(F.col(f"`{text}`"))).alias("key"))
-        common = words.groupBy("key").count().filter("count > 1").orderBy(F.desc("count"), "key").limit(COMMON_WORDS)
-        ids = _let(self._ranks, lambda ranks: fold_merges(F.col("key"), ranks))
-        self._common = _literal_map(common.select("key", ids.alias("value")), "array<int>")
-
-    @staticmethod
-    def words(text: Column) -> Column:
-        """The matches of the split pattern; a null text has none."""
-        return F.regexp_extract_all(F.coalesce(text.cast("string"), F.lit("")), F.lit(PATTERN), F.lit(0))
-
-    def encode(self, text: Column) -> Column:
-        """The ids of a text as an array of integers."""
-        return _let(self._ranks, lambda ranks: _let(self._common, lambda common: F.flatten(F.transform(
-            self.words(text), lambda word: F.coalesce(_look_up(common, word), fold_merges(word, ranks))))))
-
-    def _join(self, ids: Column, pieces: list[str]) -> Column:
-        """The concatenated pieces of all ids, as binary."""
-        table = F.from_json(F.lit(json.dumps(pieces)), "array<string>")
-        return F.encode(F.array_join(_let(table, lambda known: F.transform(
-            ids, lambda i: F.get(known, i))), ""), "ISO-8859-1")
-
-    def decode(self, ids: Column) -> Column:
-        """The bytes that the ids stand for."""
-        return self._join(ids, self._tokens)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k in range(0, batch.num_rows, DECODED_ROWS):
+                part = batch.slice(k, DECODED_ROWS)
+                ids = (None if x is None else np.frombuffer(x, dtype="<u4").tolist() if isinstance(x, bytes) else x
+                       for x in part.column("ids").to_pylist())
+                decoded = pa.array([None if x is None else _coder(ranks.value).decode(x) for x in ids], pa.binary())
+                yield pa.RecordBatch.from_arrays([*[part.column(i) for i in places], decoded], [*[f.name for f in kept], "decoded"])
 
-    def packed(self, ids: Column) -> Column:
-        """The ids as little-endian unsigned 32-bit integers."""
-        return self._join(ids, [k.to_bytes(4, "little").decode("latin-1") for k in range(len(self._tokens))])
+    return rows.mapInArrow(run, T.StructType([*kept, T.StructField("decoded", T.BinaryType())]))

@@ -82,13 +82,10 @@ def rank_file(tokenizer_dir: str | None = None) -> str:
 
 def token_round_trip(spark: SparkSession, base: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Number and checksum of every document's token ids, and of the text decoded from them."""
-    docs = read_table(spark, base, "documents")
-    coder = byte_pairs.BytePairs(spark, byte_pairs.read_ranks(rank_file(tokenizer_dir)))
-    coder.learn_common(docs)
-    ids = F.col("ids")
-    return docs.select("doc_id", coder.encode(F.col("text")).alias("ids")).select(
-        "doc_id", F.size(ids).cast("long").alias("n_tokens"), F.sha2(coder.packed(ids), 256).alias("ids_sha256"),
-        F.sha2(coder.decode(ids), 256).alias("decoded_sha256"))
+    docs, ranks = read_table(spark, base, "documents").select("doc_id", "text"), rank_file(tokenizer_dir)
+    return byte_pairs.decode(byte_pairs.encode(docs, ranks, packed=True), ranks).select(
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def text_likelihood(spark: SparkSession, base: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -1,5 +1,7 @@
+import base64
 import random
 
+import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
@@ -17,24 +19,38 @@ def vocabulary():
     return {t: k for k, t in enumerate([bytes([i]) for i in range(256)] + longer)}
 
 
-def test_round_trip_equals_a_reference_encoder(spark):
+def texts():
+    rng = random.Random(9)
+    parts = ["the", "aaa", "a", " ", "é", "\n", "'s", "'x", "12", "!", "abc", "ing", " ", "日"]
+    found = ["".join(rng.choices(parts, k=rng.randrange(30))) for _ in range(300)]
+    found += ["".join(rng.choices("theraéngbc", k=n)) for n in range(20, 120)]
+    return found + [None, "", " ", "a" * 700, "don't we'll", "<|endoftext|>", "  two  blanks  ", "the" * 50_000]
+
+
+@pytest.mark.parametrize("packed", [False, True])
+def test_round_trip_equals_a_reference_encoder(spark, tmp_path, packed):
+    ranks, given = vocabulary(), texts()
+    (tmp_path / "ranks").write_bytes(b"\n".join(base64.b64encode(t) + b" %d" % k for t, k in ranks.items()))
+    known = tiktoken.Encoding("test", pat_str=tokenizer.PATTERN, mergeable_ranks=ranks, special_tokens={})
+    docs = spark.createDataFrame([(i, t, "x", i) for i, t in enumerate(given)], "doc_id int, text string, ids string, decoded int")
+    coded = byte_pairs.encode(docs, str(tmp_path / "ranks"), packed=packed)
+    assert coded.columns == ["doc_id", "decoded", "ids"]
+    rows = byte_pairs.decode(coded, str(tmp_path / "ranks")).collect()
+    assert len(rows) == len(given)
+    for r in rows:
+        text = given[r.doc_id] or ""
+        expected = known.encode_ordinary(text)
+        assert (bytes(r.ids) if packed else r.ids) == (b"".join(i.to_bytes(4, "little") for i in expected) if packed else expected)
+        assert bytes(r.decoded).decode() == text
+    assert byte_pairs.encode(docs.limit(0), str(tmp_path / "ranks")).count() == 0
+    assert byte_pairs.decode(coded.withColumn("ids", F.lit(None).cast(coded.schema["ids"].dataType)), str(tmp_path / "ranks")).filter(
+        "decoded IS NOT NULL").count() == 0
+
+
+def test_memory_of_words_may_run_full(monkeypatch):
+    monkeypatch.setattr(byte_pairs, "KNOWN_WORDS", 20)
     ranks = vocabulary()
     known = tiktoken.Encoding("test", pat_str=tokenizer.PATTERN, mergeable_ranks=ranks, special_tokens={})
-    rng = random.Random(9)
-    texts = ["".join(rng.choices(["the", "aaa", "a", " ", "é", "\n", "'s", "'x", "12", "!", "abc", "ing", " ", "日"],
-                                 k=rng.randrange(30))) for _ in range(300)]
-    texts += [None, "", " ", "a" * 700, "don't we'll", "<|endoftext|>", "  two  blanks  "]
-    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id int, text string")
-    coder = byte_pairs.BytePairs(spark, ranks)
-    for learnt in (False, True):
-        if learnt:
-            coder.learn_common(docs)
-        ids = docs.select("doc_id", coder.encode(F.col("text")).alias("ids"))
-        rows = ids.select("doc_id", "ids", coder.decode(F.col("ids")).alias("back"),
-                          coder.packed(F.col("ids")).alias("packed")).collect()
-        for r in rows:
-            text = texts[r.doc_id] or ""
-            assert r.ids == known.encode_ordinary(text)
-            assert bytes(r.back).decode() == text
-            assert bytes(r.packed) == b"".join(i.to_bytes(4, "little") for i in r.ids)
-    assert docs.limit(0).select(coder.encode(F.col("text"))).count() == 0
+    coder = byte_pairs.BytePairs(ranks)
+    for text in filter(None, texts()[:300]):
+        assert coder.encode([text]) == [b"".join(i.to_bytes(4, "little") for i in known.encode_ordinary(text))]

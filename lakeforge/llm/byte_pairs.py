@@ -25,8 +25,8 @@ from lakeforge.llm.words import slices
 
 KNOWN_WORDS = 1 << 18
 LONG = 48
-CELLS = 1 << 20
-DECODED_ROWS = 500
+CELLS = 1 << 18
+DECODED_ROWS = 200
 NONE = np.int64(1 << 40)
 _WORD = regex.compile(PATTERN)
 
@@ -35,7 +35,7 @@ class BytePairs:
     """One vocabulary; ``ranks`` must hold all single bytes. A token's rank is its id."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        self.ranks, self.pieces = ranks, {rank: token for token, rank in ranks.items()}
+        self.ranks = ranks
         self._bytes = np.array([ranks[bytes([b])] for b in range(256)], dtype=np.int64)
         pairs = {ranks[token[:k]] << 32 | ranks[token[k:]]: rank for token, rank in ranks.items()
                  for k in range(1, len(token)) if token[:k] in ranks and token[k:] in ranks}
@@ -128,16 +128,17 @@ class BytePairs:
         self._learn([w for w in new if w not in self._known])
         return [b"".join(map(self._known.__getitem__, some)) for some in words]
 
-    def decode(self, ids: list[int]) -> bytes:
-        """The bytes that the ids stand for."""
-        return b"".join(map(self.pieces.__getitem__, ids))
-
 
 @lru_cache(maxsize=1)
 def _coder(ranks: bytes) -> BytePairs:
     return BytePairs({token: rank for rank, token in tokens_by_id(ranks).items()})
 
 
+@lru_cache(maxsize=1)
+def _pieces(ranks: bytes) -> dict[int, bytes]:
+    return tokens_by_id(ranks)
+
+
 def _id_lists(packed: list[bytes]) -> pa.Array:
     offsets = np.cumsum([0, *map(len, packed)]) // 4
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(packed), dtype="<i4")))
@@ -178,7 +179,8 @@ def decode(rows: DataFrame, ranks_file: str) -> DataFrame:
                 part = batch.slice(k, DECODED_ROWS)
                 ids = (None if x is None else np.frombuffer(x, dtype="<u4").tolist() if isinstance(x, bytes) else x
                        for x in part.column("ids").to_pylist())
-                decoded = pa.array([None if x is None else _coder(ranks.value).decode(x) for x in ids], pa.binary())
+                piece = _pieces(ranks.value).__getitem__
+                decoded = pa.array([None if x is None else b"".join(map(piece, x)) for x in ids], pa.binary())
                 yield pa.RecordBatch.from_arrays([*[part.column(i) for i in places], decoded], [*[f.name for f in kept], "decoded"])
 
     return rows.mapInArrow(run, T.StructType([*kept, T.StructField("decoded", T.BinaryType())]))

@@ -6,7 +6,8 @@ self-attention layer over the ids before it shifts the odds of every turn away
 from those that the counts of the ids give.
 
 Every task trains a copy of the model on all its training texts. All copies
-start from one that has learnt from a few megabytes, and each row of weights is
+start from one that has learnt from a few megabytes, texts with the smallest hashes
+wherever they lie, and each row of weights is
 averaged by the steps that changed it. Scoring cuts a text into windows that
 overlap: each begins with ids that the window before it has scored, as context,
 and scores only the ids after them.
@@ -35,7 +36,9 @@ BATCH = 128
 RATE = 0.1
 LEAST_STEPS = 300
 COMMON_WORDS = 1 << 19
-HELD_WORDS = 1 << 21
+HELD_WORDS = 1 << 20
+SLICE_BYTES = 1 << 20
+START_TEXTS = 1000
 WORD, TOKEN, WEIGHT = 0, 1, 2
 SUMS = "kind int, key long, value double, weights array<float>"
 
@@ -222,8 +225,9 @@ class Trainer:
 
 
 def _encoded(texts: pa.Array, ranks: bytes) -> tuple[np.ndarray, np.ndarray]:
-    encode = encoding(ranks).encode_to_numpy
-    ids = [encode(t or "", disallowed_special=()) for t in texts.to_pylist()]
+    """Ids of all texts, each followed by one that stands for its end, and where every text begins."""
+    coder = encoding(ranks)
+    ids = [np.append(coder.encode_to_numpy(t or "", disallowed_special=()), coder.n_vocab) for t in texts.to_pylist()]
     offsets = np.concatenate(([0], np.cumsum([len(x) for x in ids]))).astype(np.int64)
     return np.concatenate(ids).astype(np.int64) if ids else np.zeros(0, dtype=np.int64), offsets
 
@@ -270,12 +274,13 @@ def _read_weights(sums_: DataFrame, start: np.ndarray) -> np.ndarray:
 
 
 def first_model(texts: DataFrame, ranks, n_ids: int) -> tuple[Tree, np.ndarray]:
-    """A tree and weights from the first few megabytes of ``text``, for all tasks to start from.
+    """A tree and weights from a few megabytes of ``text``, for all tasks to start from.
 
-    Copies trained apart can be averaged only if they begin close to each other.
+    Copies trained apart can be averaged only if they begin close to each other. ``texts``
+    is small and lies in one partition.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part = next(slices(batches, "text"), None) if TaskContext.get().partitionId() == 0 else None
+        part = next(slices(batches, "text"), None)
         if part is not None:
             ids, offsets = _encoded(part.column("text"), ranks.value)
             trainer = Trainer(build_tree(np.bincount(ids, minlength=n_ids) + 0.5))
@@ -283,7 +288,7 @@ def first_model(texts: DataFrame, ranks, n_ids: int) -> tuple[Tree, np.ndarray]:
             trainer.finish()
             yield from _trained(trainer)
 
-    found = materialize(texts.sparkSession, texts.mapInArrow(run, SUMS), "first-model")
+    found = materialize(texts.sparkSession, texts.coalesce(1).mapInArrow(run, SUMS), "first-model")
     return build_tree(_read_counts(found, n_ids)), _read_weights(found, Model(n_ids).rows)
 
 
@@ -295,7 +300,7 @@ def learn(texts: DataFrame, ranks, first) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tree, rows = first.value
         trainer, words, held = Trainer(tree, rows.copy()), [], 0
-        for part in slices(batches, "text"):
+        for part in slices(batches, "text", SLICE_BYTES):
             trainer.learn(*_encoded(part.column("text"), ranks.value))
             found, count = np.unique(find_words(part.column("text"), lower=True).hashes, return_counts=True)
             words.append((found.view(np.int64), count))
@@ -327,7 +332,7 @@ def score_documents(docs: DataFrame, held_out, ranks_file: str, doc_id: str = "d
     """Scores of every document; the models learn from those not ``held_out``.
 
     ``base_score`` and ``score`` are log10 probabilities: by counts of lower-cased
-    words with an end after each text, and by the attention model. ``n_tokens``
+    words and by the attention model, both with an end after each text. ``n_tokens``
     counts words and the end, ``n_known`` those found in the ``train_tokens``
     training tokens. Null texts are empty; repeated rows give repeated results.
     """
@@ -335,8 +340,9 @@ def score_documents(docs: DataFrame, held_out, ranks_file: str, doc_id: str = "d
     rows = docs.select(F.col(f"`{doc_id}`").alias("doc_id"), held_out.alias("held_out"),
                        F.col(f"`{text}`").cast("string").alias("text"))
     texts, ranks = rows.filter(~F.col("held_out")).select("text"), read_rank_file(ranks_file)
-    n_ids, ranks = max(tokens_by_id(ranks)) + 1, spark.sparkContext.broadcast(ranks)
-    tree, start = first_model(texts, ranks, n_ids)
+    n_ids, ranks = max(tokens_by_id(ranks)) + 2, spark.sparkContext.broadcast(ranks)
+    some = rows.filter(~F.col("held_out")).orderBy(F.xxhash64("doc_id", "text")).limit(START_TEXTS).select("text")
+    tree, start = first_model(some, ranks, n_ids)
     learnt = materialize(spark, learn(texts, ranks, spark.sparkContext.broadcast((tree, start))), "corpus-parts")
     words = materialize(spark, learnt.filter(F.col("kind") == WORD).groupBy("key").agg(F.sum("value").alias("value")),
                         "corpus-words")
@@ -354,7 +360,7 @@ def score_documents(docs: DataFrame, held_out, ranks_file: str, doc_id: str = "d
         model = Model(n_ids, weights)
         row = TaskContext.get().partitionId() << 40
         known, count = np.append(known, np.iinfo(np.int64).max), np.append(count, 0.0)
-        for part in slices(batches, "text"):
+        for part in slices(batches, "text", SLICE_BYTES):
             ids, offsets = _encoded(part.column("text"), ranks.value)
             chance = id_log10(model, tree, leaning, ids, offsets)
             found: Words = find_words(part.column("text"), lower=True)

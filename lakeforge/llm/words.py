@@ -138,12 +138,12 @@ def sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return out
 
 
-def slices(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds a few megabytes of text, or a single row."""
+def slices(batches: Iterator[pa.RecordBatch], text: str, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that each holds at most so many bytes of text, or a single row."""
     for batch in batches:
         size = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False).astype(np.int64)
         total, begin = np.concatenate(([0], np.cumsum(size))), 0
         while begin < batch.num_rows:
-            end = max(begin + 1, int(np.searchsorted(total, total[begin] + SLICE_BYTES, side="right")) - 1)
+            end = max(begin + 1, int(np.searchsorted(total, total[begin] + most, side="right")) - 1)
             yield batch.slice(begin, end - begin)
             begin = end

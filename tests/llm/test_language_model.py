@@ -107,13 +107,24 @@ def test_scores(spark, rank_file, monkeypatch):
         base = sum(math.log10((count[w] + 0.5) / (total + 0.5 * (len(count) + 1))) for w in ws)
         assert abs(got[i].base_score - base) < 1e-6
         assert (got[i].n_tokens, got[i].n_known, got[i].train_tokens) == (len(ws), sum(w in count for w in ws), total)
-    assert got[150].score == got[151].score == 0
+    assert got[150].score == got[151].score < 0 and abs(got[152].score - got[153].score) < 1e-9
     letters = Counter("".join(t or "" for i, t in enumerate(texts) if i % 5 != 1))
     held = [i for i in range(150) if i % 5 == 1]
-    plain = sum(math.log10(letters[c] / sum(letters.values())) for i in held for c in texts[i])
+    every = sum(letters.values()) + sum(i % 5 != 1 for i in range(len(texts)))
+    plain = sum(math.log10(letters[c] / every) for i in held for c in texts[i])
     assert sum(got[i].score for i in held) > plain
 
 
+def test_training_texts_may_lie_in_any_partition(spark, rank_file):
+    """The start model is the same when the first partitions hold none of the training texts."""
+    rows = [(i, "abab cd " * (5 + i % 7)) for i in range(60)]
+    first = spark.createDataFrame([(1, "held")] * 2, "doc_id long, text string").repartition(2)
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    scores = [{r.doc_id: r.score for r in lm.score_documents(d, F.col("text") == "held", rank_file).collect()}
+              for d in (docs, first.union(docs))]
+    assert all(abs(scores[0][i] - scores[1][i]) < 1e-4 for i in scores[0] if i != 1)
+
+
 def test_no_rows(spark, rank_file):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert lm.score_documents(docs, F.lit(False), rank_file).count() == 0

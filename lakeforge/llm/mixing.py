@@ -19,9 +19,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from lakeforge.plans.common import materialize
+
 WORD = r"[^\x20\x09-\x0D]+"
 SPACED_WORD = r"[\x20\x09-\x0D]*" + WORD
 BUCKET_BITS = 10
+PLAN = "_mix_plan"
 
 
 def word_count(text: Column) -> Column:
@@ -76,9 +79,10 @@ def plan_mix(measured: DataFrame, share: float = 1.0, max_epochs: int = 3,
     sizes = buckets.groupBy("source").agg(F.sum("bucket_size").alias("source_size"))
     wanted = F.least(F.round("target").cast("long"), F.col("source_size") * max_epochs)
     repeats = F.when(F.col("source_size") > 0, F.floor(wanted / F.col("source_size"))).otherwise(0).cast("long")
-    plan = (water_fill(cyclic_weights(sizes, weights), share, max_epochs)
-            .withColumn("repeats", repeats)
-            .withColumn("extra", wanted - F.col("repeats") * F.col("source_size")))
+    spark = measured.sparkSession
+    plan = materialize(spark, water_fill(cyclic_weights(sizes, weights), share, max_epochs)
+                       .withColumn("repeats", repeats)
+                       .withColumn("extra", wanted - F.col("repeats") * F.col("source_size")), "mix-targets")
 
     def crossing(rows: DataFrame, size: str, window) -> DataFrame:
         """The row of each source in which the running sum passes ``extra``."""
@@ -88,10 +92,10 @@ def plan_mix(measured: DataFrame, share: float = 1.0, max_epochs: int = 3,
 
     p, b, m = plan.alias("p"), buckets.alias("b"), measured.alias("m")
     same = F.col("p.source").eqNullSafe(F.col("b.source"))
-    last = (crossing(b.join(F.broadcast(p), same).select("b.*", "p.extra"), "bucket_size",
-                     Window.partitionBy("source").orderBy("bucket"))
-            .select("source", "bucket", (F.col("extra") - F.col("before")).alias("extra")).alias("l"))
-    inside = (m.join(F.broadcast(last), F.col("m.source").eqNullSafe(F.col("l.source"))
+    last = materialize(spark, crossing(b.join(p, same).select("b.*", "p.extra"), "bucket_size",
+                                       Window.partitionBy("source").orderBy("bucket"))
+                       .select("source", "bucket", (F.col("extra") - F.col("before")).alias("extra")), "mix-buckets").alias("l")
+    inside = (m.join(last, F.col("m.source").eqNullSafe(F.col("l.source"))
                      & (F.shiftright("m.key", 64 - BUCKET_BITS) == F.col("l.bucket")))
               .groupBy("m.source", "m.key", "l.extra").agg(F.sum("m.size").alias("key_size"), F.count("*").alias("n")))
     cuts = (crossing(inside, "key_size", Window.partitionBy("source").orderBy("key"))
@@ -101,29 +105,37 @@ def plan_mix(measured: DataFrame, share: float = 1.0, max_epochs: int = 3,
             .select("p.source", "source_size", "target", "repeats", "cut", F.coalesce("part", F.lit(0)).alias("part")))
 
 
+def with_plan(rows: DataFrame, plan: DataFrame) -> DataFrame:
+    """Add the row of ``plan_mix`` for every row's ``source`` as one struct, named PLAN.
+
+    The plan is written first. Spark then knows its size, and leaves the rows where they
+    are as long as it is small.
+    """
+    written = materialize(rows.sparkSession, plan, "mix-plan").select(F.struct("*").alias(PLAN))
+    return rows.join(written, F.col("source").eqNullSafe(F.col(PLAN)["source"]))
+
+
 def taken_in_part(size: Column, key: Column) -> Column:
-    """Words of a document in its source's last repetition (columns of ``plan_mix`` at hand)."""
-    return F.when(key < F.col("cut"), size).when(key == F.col("cut"), F.col("part")).otherwise(0).cast("long")
+    """Words of a document in its source's last repetition, with the column PLAN at hand."""
+    cut, part = F.col(PLAN)["cut"], F.col(PLAN)["part"]
+    return F.when(key < cut, size).when(key == cut, part).otherwise(0).cast("long")
 
 
 def mix_documents(docs: DataFrame, measured: DataFrame, seed: int, **options) -> DataFrame:
     """The documents of the mix, as often as they are taken, with the columns of ``docs``.
 
-    ``docs`` has ``doc_id``, ``text`` and ``source``. A document taken in part
-    keeps its first words, with line breaks and blanks as they were; ``n_chars``, if
-    there, follows.
-    A source of no words gives nothing.
+    ``docs`` has ``doc_id``, ``text`` and ``source``; other columns may have any name but PLAN. A
+    document taken in part keeps its first words, with line breaks and blanks as they were;
+    ``n_chars``, if there, follows. A source of no words gives nothing.
     """
-    plan = plan_mix(measured, **options).withColumnRenamed("source", "plan_source")
-    size, key = word_count(F.col("d.text")), shuffle_key(F.col("d.doc_id"), F.col("d.text"), seed)
-    some = F.when(key < F.col("cut"), F.col("d.text")).when(
-        (key == F.col("cut")) & (F.col("part") > 0),
-        F.array_join(F.slice(F.regexp_extract_all("d.text", F.lit(SPACED_WORD), F.lit(0)), 1, F.col("part").cast("int")), ""))
-    whole = F.array_repeat(F.col("d.text"), F.col("repeats").cast("int"))
+    cut, part, repeats = (F.col(PLAN)[name] for name in ("cut", "part", "repeats"))
+    size, key = word_count(F.col("text")), shuffle_key(F.col("doc_id"), F.col("text"), seed)
+    words = F.regexp_extract_all("text", F.lit(SPACED_WORD), F.lit(0))
+    some = F.when(key < cut, F.col("text")).when((key == cut) & (part > 0), F.array_join(F.slice(words, 1, part.cast("int")), ""))
+    whole = F.array_repeat(F.col("text"), repeats.cast("int"))
     copies = F.concat(whole, F.when(some.isNotNull(), F.array(some)).otherwise(F.array().cast("array<string>")))
-    rows = (docs.alias("d").join(F.broadcast(plan), F.col("d.source").eqNullSafe(F.col("plan_source")))
-            .filter(size > 0)
-            .select(*[F.col(f"d.`{c}`") for c in docs.columns if c != "text"], F.explode(copies).alias("text")))
+    rows = (with_plan(docs, plan_mix(measured, **options)).filter(size > 0)
+            .select(*[F.col(f"`{c}`") for c in docs.columns if c != "text"], F.explode(copies).alias("text")))
     if "n_chars" in docs.columns:
         rows = rows.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return rows.select(*[f"`{c}`" for c in docs.columns])

@@ -54,10 +54,11 @@ def source_mix(spark: SparkSession, base: str) -> DataFrame:
     measured = materialize(spark, docs.select(
         "doc_id", "source", mixing.word_count(F.col("text")).alias("size"),
         mixing.shuffle_key(F.col("doc_id"), F.col("text"), MIX_SEED).alias("key")), "mix-sizes")
-    plan = mixing.plan_mix(measured).withColumnRenamed("source", "plan_source")
-    taken = F.col("repeats") * F.col("size") + mixing.taken_in_part(F.col("size"), F.col("key"))
-    return (measured.join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("plan_source")))
-            .select("doc_id", "size", "source_size", "target", taken.alias("taken"), "source"))
+    plan, size = F.col(mixing.PLAN), F.col("size")
+    taken = plan["repeats"] * size + mixing.taken_in_part(size, F.col("key"))
+    return (mixing.with_plan(measured, mixing.plan_mix(measured))
+            .select("doc_id", "size", plan["source_size"].alias("source_size"), plan["target"].alias("target"),
+                    taken.alias("taken"), "source"))
 
 
 def grades(labels: DataFrame) -> DataFrame:

@@ -66,6 +66,18 @@ def test_a_text_taken_in_part_keeps_its_line_breaks(spark):
     assert all(texts[i].startswith(t) for i, t in mixed)
 
 
+def test_columns_of_any_name_stay(spark):
+    docs, _ = corpus(spark)
+    names = ["part", "cut", "repeats", "target", "source_size", "plan_source", "key", "bucket"]
+    more = docs.withColumns({n: F.concat(F.lit(n), "doc_id") for n in names})
+    mixed = mixing.mix_documents(more, measure(docs), seed=1)
+    assert mixed.columns == more.columns
+    plain = sorted(str(r) for r in mixing.mix_documents(docs, measure(docs), seed=1).collect())
+    rows = mixed.collect()
+    assert all(r[n] == f"{n}{r.doc_id}" for r in rows for n in names)
+    assert sorted(str(r) for r in mixed.select(docs.columns).collect()) == plain
+
+
 def test_runs_agree_and_seeds_differ(spark):
     docs, _ = corpus(spark)
 

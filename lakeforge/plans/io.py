@@ -3,25 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeforge.operators import cleaning as ops
-from lakeforge.plans.common import scratch_dir
+from lakeforge.plans.common import REPORT_COLUMNS, project, scratch_dir
 from lakeforge.sinks import files
 from lakeforge.sources.tables import registrations
 
-EXPORT_COLUMNS = [
-    "NU_INSCRICAO", "NU_ANO", "TP_FAIXA_ETARIA", "TP_SEXO", "TP_ESTADO_CIVIL", "TP_COR_RACA",
-    "TP_NACIONALIDADE", "TP_ST_CONCLUSAO", "TP_ANO_CONCLUIU", "TP_ESCOLA", "TP_ENSINO",
-    "IN_TREINEIRO", "CO_MUNICIPIO_ESC", "NO_MUNICIPIO_ESC", "SG_UF_ESC",
-    "TP_DEPENDENCIA_ADM_ESC", "TP_LOCALIZACAO_ESC", "TP_PRESENCA_CN", "TP_PRESENCA_CH",
-    "TP_PRESENCA_LC", "TP_PRESENCA_MT", "NU_NOTA_CN", "NU_NOTA_CH", "NU_NOTA_LC", "NU_NOTA_MT",
-    "TX_RESPOSTAS_LC", "TP_LINGUA", "TP_STATUS_REDACAO", "NU_NOTA_COMP1", "NU_NOTA_COMP2",
-    "NU_NOTA_COMP3", "NU_NOTA_COMP4", "NU_NOTA_COMP5", "NU_NOTA_REDACAO",
-    "Q001", "Q002", "Q003", "Q004", "Q005", "Q006", "Q007", "Q008", "Q009", "Q025",
-]
-
 # Extra groups that show partial and empty groups being handled.
 DEMO_GROUPS = {
     "parcial": ["NU_INSCRICAO", "Q006", "NAO_EXISTE"],
@@ -34,8 +22,7 @@ def csv_export(spark: SparkSession, base: str) -> DataFrame:
     decoded = ops.decode_codebook(registrations(spark, base))
     dst = scratch_dir(spark, "csv_export")
     files.export_csv(spark, decoded, dst)
-    back = files.read_csv_export(spark, dst, decoded.schema)
-    return back.select(*[F.col(f"`{c}`") for c in EXPORT_COLUMNS])
+    return project(files.read_csv_export(spark, dst, decoded.schema), REPORT_COLUMNS)
 
 
 def write_column_groups(spark: SparkSession, base: str) -> DataFrame:

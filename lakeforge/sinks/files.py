@@ -89,11 +89,12 @@ def read_csv_export(spark: SparkSession, dst: str, schema: T.StructType, sep: st
                     encoding: str = presets.CSV_ENCODING) -> DataFrame:
     """Read a folder written by ``export_csv`` back with the given schema.
 
-    The header is a part of its own, which the file pattern leaves out.
+    The header is a part of its own, which the file pattern leaves out. Quoted texts may
+    hold line breaks, so every part is read by one task.
     """
     text_schema = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
     df = (spark.read.option("sep", sep).option("header", "false").option("encoding", encoding)
-          .option("quote", '"').option("escape", '"').option("mode", "FAILFAST")
+          .option("quote", '"').option("escape", '"').option("mode", "FAILFAST").option("multiLine", "true")
           .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
           .option("pathGlobFilter", "part-[0-9][0-9]*").schema(text_schema).csv(dst))
     return df.select(*[F.col(f"`{f.name}`").try_cast(f.dataType).alias(f.name)

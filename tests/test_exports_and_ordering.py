@@ -113,3 +113,12 @@ def test_csv_export_round_trip(spark):
     except Exception:
         raised = True
     assert raised
+
+
+def test_csv_export_keeps_line_breaks(spark):
+    # Made-up texts with line breaks of every kind, beside quotes and separators.
+    texts = ["two\nlines", "\n", 'say "x";\n\ny', "carriage\rreturn", "both\r\nends", "\r", "plain"]
+    df = spark.createDataFrame(list(enumerate(texts)), "k long, t string").repartition(2)
+    dst = scratch_dir(spark, "csv_breaks")
+    files.export_csv(spark, df, dst)
+    assert sorted(map(tuple, files.read_csv_export(spark, dst, df.schema).collect())) == list(enumerate(texts))

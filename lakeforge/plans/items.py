@@ -6,7 +6,7 @@ does not mark it as not posed. Sheets are compared with their keys position by p
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -34,13 +34,16 @@ def compare_with_key(sheet: Column, key: Column) -> Column:
     return F.zip_with(F.split(sheet, ""), F.split(key, ""), outcome)
 
 
-def answer_sheets(rows: DataFrame, subjects: list[str] = presets.SUBJECTS) -> DataFrame:
-    """One row per candidate and subject with a booklet, a sheet and a key: ``outcomes`` and how many are ``right``."""
+def answer_sheets(rows: DataFrame, subjects: list[str] = presets.SUBJECTS, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per candidate and subject with a booklet, a sheet and a key: ``outcomes`` and how many are ``right``.
+
+    The columns ``keep`` of ``rows`` stay.
+    """
     sheets = F.array(*[F.struct(
         F.lit(s).alias("subject"), F.col(f"CO_PROVA_{s}").alias("booklet"),
         F.col(f"TX_RESPOSTAS_{s}").alias("sheet"), F.col(f"TX_GABARITO_{s}").alias("key")) for s in subjects])
-    return (rows.select(F.inline(sheets)).dropna()
-            .select("subject", "booklet", compare_with_key(F.col("sheet"), F.col("key")).alias("outcomes"))
+    return (rows.select(*keep, F.inline(sheets)).dropna(subset=["subject", "booklet", "sheet", "key"])
+            .select(*keep, "subject", "booklet", compare_with_key(F.col("sheet"), F.col("key")).alias("outcomes"))
             .withColumn("right", F.size(F.filter("outcomes", lambda o: o == CORRECT))))
 
 
@@ -68,6 +71,27 @@ def item_statistics(sheets: DataFrame) -> DataFrame:
                        share.alias("correct_share"), F.when(varies, covariance / spread).alias("discrimination"))
 
 
+def item_bias(sheets: DataFrame, group: str, first: str, second: str) -> DataFrame:
+    """Whether an item favours one of two groups among equally strong candidates, for every item.
+
+    Sheets of a booklet with as many right answers count as equally strong. ``odds_ratio`` is the
+    odds of a correct answer in group ``first`` over those in ``second``, pooled over all
+    strengths by Mantel and Haenszel's weights; null if its divisor is 0. Sheets of other groups
+    are left out. ``answers_first`` and ``answers_second`` count the answers.
+    """
+    right, is_first = F.col("outcome") == CORRECT, F.col(group) == first
+    tables = (sheets.filter(F.col(group).isin(first, second))
+              .select(group, "subject", "booklet", "right", F.posexplode("outcomes").alias("at", "outcome"))
+              .filter(F.col("outcome").isNotNull())
+              .groupBy("subject", "booklet", (F.col("at") + 1).cast("long").alias("item"), "right")
+              .agg(F.count_if(is_first & right).alias("a"), F.count_if(is_first & ~right).alias("b"),
+                   F.count_if(~is_first & right).alias("c"), F.count_if(~is_first & ~right).alias("d")))
+    n = F.col("a") + F.col("b") + F.col("c") + F.col("d")
+    return tables.groupBy("subject", "booklet", "item").agg(
+        F.sum(F.col("a") + F.col("b")).alias("answers_first"), F.sum(F.col("c") + F.col("d")).alias("answers_second"),
+        F.try_divide(F.sum(F.col("a") * F.col("d") / n), F.sum(F.col("b") * F.col("c") / n)).alias("odds_ratio"))
+
+
 @dataclass
 class Booklet:
     """Difficulties of one booklet's items, and how many sheets answered each correctly."""
@@ -161,11 +185,11 @@ def fit_difficulties(sheets: DataFrame, items: DataFrame, tolerance: float = 1e-
     return items.join(fitted, ["subject", "booklet", "item"])
 
 
-def _sheets(spark: SparkSession, base: str) -> DataFrame:
+def _sheets(spark: SparkSession, base: str, keep: Sequence[str] = ()) -> DataFrame:
     """Answer sheets of the last delivered row of every registration."""
     columns = [f"{c}_{s}" for s in presets.SUBJECTS for c in ("CO_PROVA", "TX_RESPOSTAS", "TX_GABARITO")]
-    rows = with_file_position(registrations(spark, base), "_pos").select("NU_INSCRICAO", "_pos", *columns)
-    return answer_sheets(dedupe_last(rows, "NU_INSCRICAO", "_pos"))
+    rows = with_file_position(registrations(spark, base), "_pos").select("NU_INSCRICAO", "_pos", *columns, *keep)
+    return answer_sheets(dedupe_last(rows, "NU_INSCRICAO", "_pos"), keep=keep)
 
 
 def item_analysis(spark: SparkSession, base: str) -> DataFrame:
@@ -173,6 +197,12 @@ def item_analysis(spark: SparkSession, base: str) -> DataFrame:
     return item_statistics(_sheets(spark, base))
 
 
+def item_bias_by_sex(spark: SparkSession, base: str) -> DataFrame:
+    """Items that favour men (odds ratio above 1) or women among equally strong candidates."""
+    return item_bias(_sheets(spark, base, ["TP_SEXO"]), "TP_SEXO", "M", "F").withColumnsRenamed(
+        {"answers_first": "answers_m", "answers_second": "answers_f"})
+
+
 def rasch_item_difficulty(spark: SparkSession, base: str) -> DataFrame:
     """The chance that a candidate of average ability answers an item correctly, for every item."""
     sheets = materialize(spark, _sheets(spark, base), "answer-sheets")

@@ -47,6 +47,31 @@ def test_statistics_match_a_loop_over_sheets(spark):
             assert abs(r.discrimination - np.corrcoef(right, rest)[0, 1]) < 1e-9
 
 
+def test_bias_matches_a_loop_over_equally_strong_sheets(spark):
+    rng = random.Random(3)
+    rows = [("M" if rng.random() < 0.5 else rng.choice(["F", "F", "F", "m", None]), *r) for r in sheets(rng, 300)]
+    tables = {}
+    for sex, booklet, sheet, key in rows:
+        if sex in ("M", "F") and None not in (booklet, sheet, key):
+            marks = outcomes(sheet, key)
+            total = sum(right for _, right in marks.values())
+            for i, (_, right) in marks.items():
+                cell = tables.setdefault((booklet, i), {}).setdefault(total, [0, 0, 0, 0])
+                cell[2 * (sex == "F") + (not right)] += 1
+    answers = items.answer_sheets(spark.createDataFrame(
+        rows, "sex string, CO_PROVA_MT long, TX_RESPOSTAS_MT string, TX_GABARITO_MT string"), ["MT"], keep=["sex"])
+    found = {(r.booklet, r["item"]): r for r in items.item_bias(answers, "sex", "M", "F").collect()}
+    swapped = {(r.booklet, r["item"]): r for r in items.item_bias(answers, "sex", "F", "M").collect()}
+    assert set(found) == set(tables)
+    for name, r in found.items():
+        cells = tables[name].values()
+        up, down = sum(a * d / (a + b + c + d) for a, b, c, d in cells), sum(b * c / (a + b + c + d) for a, b, c, d in cells)
+        assert (r.answers_first, r.answers_second) == (sum(c[0] + c[1] for c in cells), sum(c[2] + c[3] for c in cells))
+        assert r.odds_ratio is None if down == 0 else abs(r.odds_ratio - up / down) < 1e-9
+        if up and down:
+            assert abs(swapped[name].odds_ratio * r.odds_ratio - 1) < 1e-9
+
+
 def dense_difficulties(answers):
     """Minimise over all abilities and difficulties at once; ``answers`` is 1, 0 or NaN by sheet and item."""
     n, m = answers.shape

@@ -98,8 +98,7 @@ def drift_scan(spark: SparkSession, file_paths: Sequence[str]) -> DataFrame:
     with the number of distinct schemas, not with the number of files.
     """
     by_schema: dict[str, tuple[T.StructType, list[str]]] = {}
-    for p in file_paths:
-        s = spark.read.parquet(p).schema
+    for p, s in zip(file_paths, paths.for_all(lambda path: spark.read.parquet(path).schema, file_paths)):
         by_schema.setdefault(s.json(), (s, []))[1].append(p)
     found: dict[str, list[T.DataType]] = {}
     for s, _ in by_schema.values():

@@ -158,15 +158,17 @@ def name_chunk_outputs(spark: SparkSession, dst: str, group: str) -> None:
     That is a file where one task wrote the whole chunk, else a folder of its parts.
     """
     folder = f"{dst.rstrip('/')}/{group}"
-    for entry in paths.list_dir(spark, folder):
-        if entry.is_dir and entry.name.startswith("source_stem="):
-            final = f"{folder}/{unquote(entry.name.removeprefix('source_stem='))}_{group}.parquet"
-            parts = paths.list_dir(spark, entry.path)
-            if len(parts) == 1:
-                paths.rename(spark, parts[0].path, final)
-                paths.remove_empty_folder(spark, entry.path)
-            else:
-                paths.rename(spark, entry.path, final)
+
+    def name(entry: paths.Entry) -> None:
+        final = f"{folder}/{unquote(entry.name.removeprefix('source_stem='))}_{group}.parquet"
+        parts = paths.list_dir(spark, entry.path)
+        if len(parts) == 1:
+            paths.rename(spark, parts[0].path, final)
+            paths.remove_empty_folder(spark, entry.path)
+        else:
+            paths.rename(spark, entry.path, final)
+
+    paths.for_all(name, [e for e in paths.list_dir(spark, folder) if e.is_dir and e.name.startswith("source_stem=")])
 
 
 def read_chunk_outputs(spark: SparkSession, dst: str, group: str, schema: T.StructType | None = None) -> DataFrame:

@@ -14,7 +14,7 @@ from __future__ import annotations
 import csv
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,6 +24,8 @@ from lakeforge.operators.ordering import ordinal_within, with_line_numbers
 from lakeforge.sources.paths import decoded
 from lakeforge.sources.scratch import materialize
 
+HEAD_RANGE = 10_000
+
 
 def read_export_lines(spark: SparkSession, path: str | Sequence[str], encoding: str = presets.CSV_ENCODING,
                       objects: str = "file", stage: bool = True) -> DataFrame:
@@ -212,8 +214,18 @@ def number_rows(rows: DataFrame, name: str = "row_in_file") -> DataFrame:
 
 
 def head_rows(rows: DataFrame, n: int = presets.HEAD_ROWS) -> DataFrame:
-    """The first ``n`` data rows of every file, in file order."""
-    return number_rows(rows).filter(F.col("row_in_file") <= n)
+    """The first ``n`` data rows of every file, in file order.
+
+    Data lines are first counted per range of lines. Only the ranges that hold one of the first
+    ``n`` are parsed and numbered; all others are merely counted.
+    """
+    line_range = F.floor(F.col("line_no") / HEAD_RANGE)
+    earlier = Window.partitionBy("_file").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    counts = rows.groupBy(F.col("file_name").alias("_file"), line_range.alias("_range")).agg(F.count(F.lit(1)).alias("_n"))
+    first = materialize(rows.sparkSession, counts.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+                        .filter(F.col("_before") < n).select("_file", "_range"), "head-ranges")
+    near = rows.join(first, (F.col("file_name") == F.col("_file")) & (line_range == F.col("_range")), "left_semi")
+    return number_rows(near).filter(F.col("row_in_file") <= n)
 
 
 def assign_chunks(rows: DataFrame, rows_per_chunk: int = presets.ROWS_PER_CHUNK) -> DataFrame:

@@ -6,12 +6,23 @@ by executors.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 
+CALLS_AT_ONCE = 32
+
+
+def for_all(task: Callable, items: Iterable) -> list:
+    """Results of ``task`` for all ``items`` in order, many at once: such calls mostly wait for the store."""
+    with ThreadPoolExecutor(CALLS_AT_ONCE) as pool:
+        return list(pool.map(task, items))
+
+
 def decoded(path: Column) -> Column:
     """A path or file name from ``_metadata`` as it is spelled in the store.
 

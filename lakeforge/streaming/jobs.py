@@ -59,12 +59,12 @@ def lake_arrivals_result(spark: SparkSession, sink: str, checkpoint: str) -> Dat
     closed = spark.read.parquet(sink)
     state = spark.read.format("statestore").load(checkpoint)
     key = state.schema["key"].dataType
-    if isinstance(key, T.StructType) and "window" in key.fieldNames():
-        open_ = state.select(F.col("key.window.start").alias("window_start"), F.col("key.bucket").alias("bucket"),
-                             F.col("key").getField(key.fieldNames()[2]).alias("layer"),
-                             F.col("value.count").alias("objects"), F.col("value.sum").alias("bytes"))
-        closed = closed.unionByName(open_)
-    return closed
+    if "window" not in key.fieldNames():
+        raise ValueError(f"the state in {checkpoint} has no windows, only {key.fieldNames()}")
+    return closed.unionByName(state.select(
+        F.col("key.window.start").alias("window_start"), F.col("key.bucket").alias("bucket"),
+        F.col("key").getField(key.fieldNames()[2]).alias("layer"),
+        F.col("value.count").alias("objects"), F.col("value.sum").alias("bytes")))
 
 
 # ---------------------------------------------------------------- registrations

@@ -122,3 +122,12 @@ def test_csv_export_keeps_line_breaks(spark):
     dst = scratch_dir(spark, "csv_breaks")
     files.export_csv(spark, df, dst)
     assert sorted(map(tuple, files.read_csv_export(spark, dst, df.schema).collect())) == list(enumerate(texts))
+
+
+def test_head_takes_only_the_ranges_it_needs(spark, monkeypatch):
+    monkeypatch.setattr(exports, "HEAD_RANGE", 4)
+    numbers = {"a": [k for k in range(2, 60) if k % 3], "b": [40, 41, 90], "c": [3]}
+    rows = spark.createDataFrame([(f, k, f"{f}{k}") for f, some in numbers.items() for k in some], "file_name string, line_no long, v string")
+    for n in (0, 1, 5, 1000):
+        found = sorted((r.file_name, r.row_in_file, r.v) for r in exports.head_rows(rows, n).collect())
+        assert found == [(f, i, f"{f}{k}") for f, some in numbers.items() for i, k in enumerate(some[:n], 1)]

@@ -89,10 +89,10 @@ def _replace_by_source(df: DataFrame, dst: str, partition: str) -> None:
 
 
 def silver_stream(spark: SparkSession, watch: str, schema: T.StructType, silver: str, checkpoint: str,
-                  groups: dict[str, list[str]] = presets.COLUMN_GROUPS, files_per_batch: int = 1) -> None:
+                  groups: dict[str, list[str]] = presets.COLUMN_GROUPS, files_per_batch: int = 1000) -> None:
     """Clean bronze chunk files as they arrive and write both silver groups.
 
-    Each micro-batch takes new files only; every group is written partitioned by
+    Each micro-batch takes all new files, up to ``files_per_batch``; every group is written partitioned by
     the chunk's stem with dynamic overwrite, so a batch replayed after a failure
     rewrites exactly its own chunks.
     """

@@ -1,73 +1,69 @@
 """A gold table of scores per school state that follows the stream of registrations.
 
-A re-delivered registration replaces what its earlier copy contributed. The state store
-remembers each registration's latest copy; a new one takes the old values out and puts its
-own in. Each batch adds these changes to the totals of the batch before, in a folder of its
-own number, so a batch that is replayed after a stop writes the same totals again.
+A re-delivered registration replaces what its earlier copy contributed. Each batch keeps its
+registrations' latest copies in a table, with the earlier copies that they replace. It takes the
+old values out and puts the new ones in, on top of the totals of the batch before. Both are written
+to folders of the batch's own number, so a batch that is replayed after a stop writes the same again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from lakeforge.functions import columns as C
 from lakeforge.sinks import catalog
 from lakeforge.sources.paths import decoded
+from lakeforge.sources.scratch import materialize
 from lakeforge.streaming.jobs import run
 
-COPY = "file string, row long, SG_UF_ESC string, present int, score double"
-CHANGE = "SG_UF_ESC string, change int, present int, score double"
 # Scores are added up as decimals, which take a value out again exactly, in any order.
 EXACT = "decimal(22,12)"
 TOTALS = ["candidates", "present_day2", "math_scores", "math_total"]
 
 
-def replace_copy(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Take a registration's earlier copy out (``change`` -1) and put its latest in (1).
+def replace_copies(batch: DataFrame, known: DataFrame | None) -> DataFrame:
+    """The latest ``copy`` of every registration of a batch that is newer than all ``known`` copies, and the ``old`` one.
 
-    The latest copy is the one furthest on in the file whose name sorts last, however the stream
-    is cut into batches.
+    A copy begins with its file and row: the latest is the one furthest on in the file whose name
+    sorts last, however the stream is cut into batches.
     """
-    old = state.getOption
-    latest = old
-    for rows in batches:
-        for row in rows[["file", "row", "SG_UF_ESC", "present", "score"]].itertuples(index=False, name=None):
-            if latest is None or row[:2] > tuple(latest[:2]):
-                latest = row
-    if latest is not old:
-        file, row, place, present, score = latest
-        new = (file, int(row), None if pd.isna(place) else place, int(present), None if pd.isna(score) else float(score))
-        state.update(new)
-        changes = [(new[2], 1, *new[3:])] + ([(old[2], -1, *old[3:])] if old else [])
-        yield pd.DataFrame(changes, columns=["SG_UF_ESC", "change", "present", "score"])
+    latest = batch.groupBy("NU_INSCRICAO").agg(F.max("copy").alias("copy"))
+    if known is None:
+        return latest.withColumn("old", F.lit(None).cast(latest.schema["copy"].dataType))
+    latest = materialize(batch.sparkSession, latest, "latest-copies")
+    keys = latest.select(F.col("NU_INSCRICAO").alias("_key"))
+    same = F.col("NU_INSCRICAO").eqNullSafe(F.col("_key"))
+    old = known.join(keys, same, "left_semi").groupBy(F.col("NU_INSCRICAO").alias("_key")).agg(F.max("copy").alias("old"))
+    return latest.join(old, same, "left").filter("old IS NULL OR copy > old").drop("_key")
 
 
 def state_scores(spark: SparkSession, source: str, schema: T.StructType, totals: str, checkpoint: str, database: str,
                  table: str, warehouse: str, files_per_batch: int = 1000) -> None:
     """Bring the gold table up to date with all registration files that have arrived in ``source``.
 
-    Files must be named in the order of their delivery. ``totals`` keeps the sums of every batch
-    and belongs to ``checkpoint``; both are needed to resume.
+    Files must be named in the order of their delivery. ``totals`` keeps the sums and the copies of
+    every batch and belongs to ``checkpoint``; both are needed to resume.
     """
     score = C.clip(C.coerce_numeric("NU_NOTA_MT", schema["NU_NOTA_MT"].dataType), 0, 1000)
     copies = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source).select(
-        "NU_INSCRICAO", decoded(F.col("_metadata.file_name")).alias("file"), F.col("_metadata.row_index").alias("row"),
-        "SG_UF_ESC", F.coalesce((F.col("TP_PRESENCA_MT") == 1).cast("int"), F.lit(0)).alias("present"), score.alias("score")))
-    changes = copies.groupBy("NU_INSCRICAO").applyInPandasWithState(
-        replace_copy, CHANGE, COPY, "append", GroupStateTimeout.NoTimeout)
+        "NU_INSCRICAO", F.struct(
+            decoded(F.col("_metadata.file_name")).alias("file"), F.col("_metadata.row_index").alias("row"), "SG_UF_ESC",
+            F.coalesce((F.col("TP_PRESENCA_MT") == 1).cast("int"), F.lit(0)).alias("present"), score.alias("score")).alias("copy")))
 
     def add_up(batch: DataFrame, number: int) -> None:
         session = batch.sparkSession
+        known = session.read.parquet(f"{totals}/copies").filter(F.col("batch") < number).drop("batch", "old") if number else None
+        mine = f"{totals}/copies/batch={number}"
+        replace_copies(batch, known).write.mode("overwrite").parquet(mine)
+        replaced = session.read.parquet(mine)
+        changes = replaced.select("copy.*", F.lit(1).alias("change")).union(
+            replaced.filter("old IS NOT NULL").select("old.*", F.lit(-1).alias("change")))
         change = F.col("change")
-        new = batch.select("SG_UF_ESC", change.cast("long").alias("candidates"), (change * F.col("present")).cast("long").alias("present_day2"),
-                           F.when(F.col("score").isNotNull(), change).otherwise(0).cast("long").alias("math_scores"),
-                           (F.coalesce(F.col("score"), F.lit(0.0)).cast(EXACT) * change).cast("decimal(38,12)").alias("math_total"))
+        new = changes.select("SG_UF_ESC", change.cast("long").alias("candidates"), (change * F.col("present")).cast("long").alias("present_day2"),
+                             F.when(F.col("score").isNotNull(), change).otherwise(0).cast("long").alias("math_scores"),
+                             (F.coalesce(F.col("score"), F.lit(0.0)).cast(EXACT) * change).cast("decimal(38,12)").alias("math_total"))
         if number:
             new = new.unionByName(session.read.parquet(f"{totals}/{number - 1}"))
         (new.groupBy("SG_UF_ESC").agg(*[F.sum(c).cast("decimal(38,12)" if c == "math_total" else "long").alias(c) for c in TOTALS])
@@ -77,4 +73,4 @@ def state_scores(spark: SparkSession, source: str, schema: T.StructType, totals:
             F.try_divide(F.col("math_total").cast("double"), "math_scores").alias("mean_math"))
         catalog.publish_dataframe(session, current, database, table, warehouse)
 
-    run(changes.writeStream.outputMode("append").foreachBatch(add_up), checkpoint)
+    run(copies.writeStream.foreachBatch(add_up), checkpoint)

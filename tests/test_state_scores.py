@@ -3,7 +3,7 @@ import random
 import pytest
 
 from lakeforge.sinks import catalog
-from lakeforge.streaming.scores import state_scores
+from lakeforge.streaming.scores import replace_copies, state_scores
 
 KINDS = "NU_INSCRICAO long, SG_UF_ESC string, TP_PRESENCA_MT long, NU_NOTA_MT double"
 
@@ -51,3 +51,12 @@ def test_table_follows_deliveries_however_they_are_cut(spark, tmp_path, waves, f
         assert set(found) == set(wanted)
         for state, values in wanted.items():
             assert found[state] == pytest.approx(values, rel=1e-12)
+
+
+def test_a_batch_replaces_only_older_copies(spark):
+    kinds = "NU_INSCRICAO long, copy struct<file: string, row: long, place: string>"
+    known = spark.createDataFrame([(1, ("a", 0, "SP")), (1, ("b", 3, "RJ")), (2, ("c", 5, None)), (4, ("a", 1, "AC"))], kinds)
+    batch = spark.createDataFrame([(1, ("b", 9, "SP")), (1, ("b", 10, None)), (2, ("c", 4, "SP")), (3, ("b", 1, "SP")), (None, ("b", 2, "SP"))], kinds)
+    found = {r[0]: (r[1], r[2]) for r in replace_copies(batch, known).select("NU_INSCRICAO", "copy.row", "old.row").collect()}
+    assert found == {1: (10, 3), 3: (1, None), None: (2, None)}
+    assert replace_copies(batch, None).filter("old IS NOT NULL").count() == 0

@@ -1,9 +1,10 @@
 import random
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 
-from lakeforge.plans.copying import similar_pairs, wrong_answers
+from lakeforge.plans.copying import _band_keys, similar_pairs, wrong_answers
 
 
 def test_wrong_answers_name_item_and_choice(spark):
@@ -33,3 +34,12 @@ def test_pairs_match_a_comparison_of_all(spark):
     assert set(found) <= set(exact) and len(found) >= 0.99 * len(exact)
     assert all(found[pair] == pytest.approx(exact[pair]) for pair in found)
     assert similar_pairs(df.limit(0)).count() == 0
+
+
+def test_a_key_brings_only_sets_of_one_place_together():
+    sets = pa.record_batch({"id": [1, 2, 3], "place": [7, 7, 8], "hashes": [[5, 6, 9]] * 3})
+    keys = {}
+    for batch in _band_keys(iter([sets])):
+        for row in batch.to_pylist():
+            keys.setdefault(row["key"], set()).add(row["id"])
+    assert sorted(map(sorted, keys.values())) == [[1, 2]] * 32 + [[3]] * 32

@@ -56,12 +56,16 @@ def chunk_stem(file_name: F.Column, chunk: F.Column) -> F.Column:
     return F.concat(stem, F.lit("_chunk_"), chunk.cast("string"))
 
 
+# A part with quoted line breaks is read back by one task.
+ROWS_PER_EXPORT_PART = 100_000
+
+
 def export_csv(spark: SparkSession, df: DataFrame, dst: str, sep: str = presets.CSV_SEPARATOR,
                encoding: str = presets.CSV_ENCODING) -> None:
     """Write ``df`` as ``sep``-separated text in ``encoding`` with one header line.
 
-    Data parts are written in parallel without headers; one header part is
-    added whose name sorts first, so the folder read in name order is a single
+    Data parts are written in parallel without headers, each of at most
+    ``ROWS_PER_EXPORT_PART`` rows; one header part is added whose name sorts first, so the folder read in name order is a single
     CSV document. Nulls, empty strings and NaN are written as empty fields;
     quotes are doubled inside quoted fields; blanks are kept. A text value
     holding a character the encoding cannot store fails the write.
@@ -80,7 +84,7 @@ def export_csv(spark: SparkSession, df: DataFrame, dst: str, sep: str = presets.
        .option("sep", sep).option("header", "false").option("encoding", encoding)
        .option("quote", '"').option("escape", '"').option("nullValue", "").option("emptyValue", "")
        .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-       .option("lineSep", "\n").csv(dst))
+       .option("lineSep", "\n").option("maxRecordsPerFile", ROWS_PER_EXPORT_PART).csv(dst))
     header = sep.join(df.columns) + "\n"
     paths.write_small_text(spark, f"{dst.rstrip('/')}/part-0-header.csv", header.encode(encoding))
 

@@ -8,7 +8,7 @@ from lakeforge.operators.ordering import ordinal_within, running_max_before, wit
 from lakeforge.plans import pipeline
 from lakeforge.plans.common import scratch_dir
 from lakeforge.sinks import files
-from lakeforge.sources import exports
+from lakeforge.sources import exports, paths
 
 
 def _write(path: str, data: bytes) -> None:
@@ -131,3 +131,14 @@ def test_head_takes_only_the_ranges_it_needs(spark, monkeypatch):
     for n in (0, 1, 5, 1000):
         found = sorted((r.file_name, r.row_in_file, r.v) for r in exports.head_rows(rows, n).collect())
         assert found == [(f, i, f"{f}{k}") for f, some in numbers.items() for i, k in enumerate(some[:n], 1)]
+
+
+def test_export_parts_are_bounded_and_keep_their_order(spark, monkeypatch):
+    monkeypatch.setattr(files, "ROWS_PER_EXPORT_PART", 4)
+    df = spark.range(10).coalesce(1).selectExpr("id", "concat('a\n', id) AS text")
+    dst = scratch_dir(spark, "csv_parts")
+    files.export_csv(spark, df, dst)
+    parts = [e.path for e in paths.list_dir(spark, dst) if e.name.startswith("part-0000")]
+    found = [[r.id for r in files.read_csv_export(spark, p, df.schema).collect()] for p in parts]
+    assert found == [[0, 1, 2, 3], [4, 5, 6, 7], [8, 9]]
+    assert sorted(map(tuple, files.read_csv_export(spark, dst, df.schema).collect())) == sorted(map(tuple, df.collect()))

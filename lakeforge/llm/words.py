@@ -138,8 +138,9 @@ def sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return out
 
 
-def slices(batches: Iterator[pa.RecordBatch], text: str, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds at most so many bytes of text, or a single row."""
+def slices(batches: Iterator[pa.RecordBatch], text: str, most: int | None = None) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that each holds at most so many bytes of text (``SLICE_BYTES`` if not given), or a single row."""
+    most = SLICE_BYTES if most is None else most
     for batch in batches:
         size = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False).astype(np.int64)
         total, begin = np.concatenate(([0], np.cumsum(size))), 0

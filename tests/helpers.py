@@ -9,7 +9,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ["registrations", "municipalities", "lake_objects", "codebook_entries", "csv_lines"]
+TABLES = ["registrations", "municipalities", "lake_objects", "codebook_entries", "csv_lines", "gold_columns"]
 
 
 def duck(base: str, sql: str, views: dict[str, str] | None = None) -> pd.DataFrame:

@@ -7,7 +7,8 @@ overwrite). Spark's commit protocol makes each write all-or-nothing per job.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,12 +21,29 @@ from lakeforge.operators.cleaning import select_existing
 from lakeforge.sources import paths
 
 
+@contextmanager
+def wide_projections(spark: SparkSession) -> Iterator[None]:
+    """Within this block, Spark runs projections of many columns as several methods.
+
+    As one method, the cleaning chain has more than the 8,000 bytes of code up to which the
+    JVM compiles a method, and is interpreted. The session's own setting is put back at the end.
+    """
+    name = "spark.sql.codegen.hugeMethodLimit"
+    before = spark.conf.get(name)
+    spark.conf.set(name, 8000)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def overwrite_parquet(df: DataFrame, dst: str, partition_by: Sequence[str] = ()) -> None:
     """Write ``df`` as one Parquet dataset, replacing whatever ``dst`` held."""
     w = df.write.mode("overwrite")
     if partition_by:
         w = w.partitionBy(*partition_by)
-    w.parquet(dst)
+    with wide_projections(df.sparkSession):
+        w.parquet(dst)
 
 
 def write_chunks(chunked: DataFrame, dst: str, data_columns: Sequence[str]) -> None:

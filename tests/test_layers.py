@@ -71,3 +71,14 @@ def test_whole_flow_publishes_the_cleaned_rows(spark, base, export, tmp_path):
         published = catalog.read_published(spark, "gold_layers", group)
         assert published.columns == list(columns)
         assert values(published) == values(silver_transform(raw).select(*columns))
+
+
+def test_wide_writes_put_the_setting_of_the_session_back(spark, tmp_path):
+    name = "spark.sql.codegen.hugeMethodLimit"
+    before = spark.conf.get(name)
+    with files.wide_projections(spark):
+        assert spark.conf.get(name) == "8000"
+    assert spark.conf.get(name) == before
+    with pytest.raises(ZeroDivisionError), files.wide_projections(spark):
+        1 / 0
+    assert spark.conf.get(name) == before

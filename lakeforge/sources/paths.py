@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import lru_cache
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -38,9 +39,14 @@ class Entry:
     is_dir: bool
 
 
+@lru_cache(1)
+def _path_class(jvm):
+    """Hadoop's Path, looked up once: every part of its name is a call to the JVM."""
+    return jvm.org.apache.hadoop.fs.Path
+
+
 def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
+    p = _path_class(spark.sparkContext._jvm)(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
@@ -49,8 +55,8 @@ def list_dir(spark: SparkSession, path: str) -> list[Entry]:
     fs, p = _fs(spark, path)
     if not fs.exists(p):
         return []
-    out = [Entry(s.getPath().getName(), s.getPath().toString(), s.isDirectory()) for s in fs.listStatus(p)]
-    return sorted(out, key=lambda e: e.name)
+    found = [(s.getPath().toString(), s.isDirectory()) for s in fs.listStatus(p)]
+    return sorted((Entry(at.rsplit("/", 1)[1], at, is_dir) for at, is_dir in found), key=lambda e: e.name)
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -86,7 +92,6 @@ def remove_empty_folder(spark: SparkSession, path: str) -> None:
 
 def rename(spark: SparkSession, src: str, dst: str) -> bool:
     fs, p = _fs(spark, src)
-    jvm = spark.sparkContext._jvm
-    q = jvm.org.apache.hadoop.fs.Path(dst)
+    q = _path_class(spark.sparkContext._jvm)(dst)
     fs.mkdirs(q.getParent())
     return bool(fs.rename(p, q))

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from functools import reduce
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -140,17 +141,22 @@ def land_directory(spark: SparkSession, src_dir: str, lake_root: str, layer: str
                    fmt: str = "parquet") -> str:
     """Land the top-level files of ``src_dir`` into ``<lake_root>/<layer>``.
 
-    One scan reads every top-level file (subfolders are skipped) and the write
-    is partitioned by ``source_file`` with dynamic partition overwrite: landing
-    a file again replaces only its own partition, and other landed files stay.
+    A file may be a folder of parts named ``<name>.<fmt>``, as Spark writes large ones;
+    other subfolders are skipped. The write is partitioned by ``source_file`` with dynamic
+    partition overwrite: landing a file again replaces only its own partition, and other
+    landed files stay.
     """
-    files = [e.path for e in paths.list_dir(spark, src_dir) if not e.is_dir and not e.name.startswith((".", "_"))]
+    found = [e for e in paths.list_dir(spark, src_dir) if not e.name.startswith((".", "_"))]
+    whole = [e.path for e in found if not e.is_dir]
+    in_parts = [e.path for e in found if e.is_dir and e.name.endswith(f".{fmt}")]
     dst = f"{lake_root.rstrip('/')}/{layer}"
-    if not files:
-        return dst
-    df = spark.read.format(fmt).load(files).withColumn("source_file", paths.decoded(F.col("_metadata.file_name")))
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy("source_file").format(fmt).save(dst))
+    scans = [spark.read.format(fmt).load(files).withColumn(
+        "source_file", F.element_at(F.split(paths.decoded(F.col("_metadata.file_path")), "/"), place))
+        for files, place in ((whole, -1), (in_parts, -2)) if files]
+    if scans:
+        (reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), scans)
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("source_file").format(fmt).save(dst))
     return dst
 
 

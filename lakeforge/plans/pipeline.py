@@ -45,10 +45,8 @@ def convert_exports_to_chunks(spark: SparkSession, lines: DataFrame, schema: T.S
                               rows_per_chunk: int = presets.ROWS_PER_CHUNK) -> DataFrame:
     """Export rows cut into numbered chunks of consecutive rows per file, written as
     ``dst/file_name=<export>/chunk=<n>/``; returns the chunks as read back."""
-    rows = exports.scan_exports(lines, schema)
-    names = [c for c in rows.columns if c not in ("file_name", "line_no")]
-    chunked = exports.assign_chunks(rows, rows_per_chunk)
-    files.write_chunks(chunked, dst, names)
+    chunked = exports.assign_chunks(exports.data_lines(lines), rows_per_chunk)
+    files.write_chunks(chunked, dst, exports.row_parser(lines, schema))
     return files.read_chunks(spark, dst)
 
 

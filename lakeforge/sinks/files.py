@@ -7,7 +7,7 @@ overwrite). Spark's commit protocol makes each write all-or-nothing per job.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import reduce
 from urllib.parse import unquote
@@ -47,19 +47,19 @@ def overwrite_parquet(df: DataFrame, dst: str, partition_by: Sequence[str] = ())
         w.parquet(dst)
 
 
-def write_chunks(chunked: DataFrame, dst: str, data_columns: Sequence[str]) -> None:
+def write_chunks(chunked: DataFrame, dst: str, parse: Callable[[DataFrame], DataFrame]) -> None:
     """Write numbered chunks as ``dst/file_name=<export>/chunk=<n>/`` datasets.
 
     Rows are routed by (file, chunk), so every chunk is written by exactly one
     task as one file, sorted by its position: a chunk's rows stay in file order
-    and no task holds more than one chunk's worth of rows per chunk. The whole
-    target is replaced, so a rerun with fewer chunks leaves none of the old ones.
+    and no task holds more than one chunk's worth of rows per chunk. Rows are moved
+    as raw lines, which are shorter than typed rows; ``parse`` types them where they
+    are written. The whole target is replaced, so a rerun with fewer chunks leaves none of the old ones.
     """
-    cols = [F.col(f"`{c}`") for c in data_columns]
     routed = (chunked.repartition("file_name", "chunk")
-              .sortWithinPartitions("file_name", "chunk", "row_in_chunk")
-              .select(*cols, "file_name", "chunk"))
-    routed.write.mode("overwrite").partitionBy("file_name", "chunk").parquet(dst)
+              .sortWithinPartitions("file_name", "chunk", "row_in_chunk").drop("line_no", "row_in_chunk"))
+    with wide_projections(chunked.sparkSession):
+        parse(routed).write.mode("overwrite").partitionBy("file_name", "chunk").parquet(dst)
 
 
 def read_chunks(spark: SparkSession, dst: str) -> DataFrame:

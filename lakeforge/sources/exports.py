@@ -12,7 +12,7 @@ lines already known to have the header's field count.
 from __future__ import annotations
 
 import csv
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -69,7 +69,7 @@ def field_count(line: F.Column, sep: str = presets.CSV_SEPARATOR) -> F.Column:
     Quoted sections (a doubled quote inside one simply splits it in two adjacent
     sections) are removed before counting separators.
     """
-    outside = F.regexp_replace(line, r'"[^"]*"', "")
+    outside = F.when(F.contains(line, F.lit('"')), F.regexp_replace(line, r'"[^"]*"', "")).otherwise(line)
     return (F.length(outside) - F.length(F.replace(outside, F.lit(sep), F.lit(""))) + 1).cast("bigint")
 
 
@@ -194,18 +194,31 @@ def schema_from_inference(inferred: DataFrame) -> T.StructType:
     return T.StructType([T.StructField(r["column_name"], INFERRED_TYPES[r["inferred_type"]]) for r in rows])
 
 
+def data_lines(lines: DataFrame, sep: str = presets.CSV_SEPARATOR) -> DataFrame:
+    """The lines that hold a data row, as they are."""
+    return classify_lines(lines, sep).filter(F.col("kind") == "data").select("file_name", "line_no", "line")
+
+
+def row_parser(lines: DataFrame, schema: T.StructType | None = None,
+               sep: str = presets.CSV_SEPARATOR) -> Callable[[DataFrame], DataFrame]:
+    """A function that replaces the ``line`` of data lines by its typed fields and keeps all other columns.
+
+    Without ``schema`` the types are inferred once over all data rows of ``lines``.
+    """
+    names = header_names(lines, sep)
+    if schema is None:
+        text = split_fields(data_lines(lines, sep), names, sep)
+        schema = schema_from_inference(infer_types(text.select(*[F.col(f"`{n}`") for n in names]), names))
+    return lambda data: type_fields(split_fields(data, names, sep), schema)
+
+
 def scan_exports(lines: DataFrame, schema: T.StructType | None = None,
                  sep: str = presets.CSV_SEPARATOR) -> DataFrame:
     """Typed data rows of export lines, with file_name and line_no.
 
     Without ``schema`` the types are inferred once over all data rows.
     """
-    names = header_names(lines, sep)
-    data = classify_lines(lines, sep).filter(F.col("kind") == "data").select("file_name", "line_no", "line")
-    text = split_fields(data, names, sep)
-    if schema is None:
-        schema = schema_from_inference(infer_types(text.select(*[F.col(f"`{n}`") for n in names]), names))
-    return type_fields(text, schema)
+    return row_parser(lines, schema, sep)(data_lines(lines, sep))
 
 
 def number_rows(rows: DataFrame, name: str = "row_in_file") -> DataFrame:

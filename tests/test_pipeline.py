@@ -98,6 +98,20 @@ def test_land_directory_takes_a_folder_of_parts_as_one_file(spark):
     assert got == [("a.parquet", 0), *(("b c+ã.parquet", k) for k in range(1, 6))]
 
 
+def test_chunks_are_moved_between_tasks_as_raw_lines(spark, monkeypatch):
+    """Every chunk holds its rows in file order, and fields are parsed only where they are written."""
+    text = [f"{k};{k * 2.5};n{k}" if k % 7 else "broken" for k in range(1, 400)]
+    lines = spark.createDataFrame([("e.csv", k + 1, line) for k, line in enumerate(["A;B;C", *text])],
+                                  "file_name string, line_no bigint, line string").repartition(5)
+    moved, write = [], files.write_chunks
+    monkeypatch.setattr(files, "write_chunks", lambda rows, *rest: (moved.append(rows.columns), write(rows, *rest)))
+    back = pipeline.convert_exports_to_chunks(spark, lines, None, scratch_dir(spark, "chunks"), 100)
+    got = [(r.chunk, r.A, r.B, r.C) for r in back.orderBy("chunk", "row_in_chunk").collect()]
+    data = [k for k in range(1, 400) if k % 7]
+    assert got == [(at // 100 + 1, k, k * 2.5, f"n{k}") for at, k in enumerate(data)]
+    assert set(moved[0]) == {"file_name", "line_no", "line", "chunk", "row_in_chunk"}
+
+
 def test_merge_latest_replaces_by_key_and_is_idempotent(spark):
     table = scratch_dir(spark, "table")
     first = spark.createDataFrame([(1, "a", 1), (2, "b", 2), (1, "a2", 3)], "key bigint, v string, pos bigint")

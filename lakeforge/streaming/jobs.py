@@ -13,6 +13,9 @@ that has arrived and stops, which is how a scheduler runs these jobs.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,6 +37,29 @@ def run(writer: DataStreamWriter, checkpoint: str) -> None:
         raise RuntimeError(str(q.exception()))
 
 
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Within this block, new streams keep their state in RocksDB, of which an executor holds a fixed amount in memory.
+
+    Spark's default store holds every key on the heap. A stream that is restarted stays with the
+    store of its checkpoint. The session's own settings are put back at the end.
+    """
+    store = "spark.sql.streaming.stateStore"
+    wanted = {f"{store}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+              f"{store}.rocksdb.boundedMemoryUsage": "true"}
+    before = {name: spark.conf.get(name, None) for name in wanted}
+    for name, value in wanted.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 # ---------------------------------------------------------------- lake arrivals
 
 def lake_arrivals(spark: SparkSession, source: str, schema: T.StructType, sink: str, checkpoint: str,
@@ -73,12 +99,13 @@ def dedupe_registrations_stream(spark: SparkSession, source: str, schema: T.Stru
                                 checkpoint: str, key: str = "NU_INSCRICAO") -> None:
     """Drop repeated registration numbers from a stream, keeping the first copy.
 
-    The seen keys live in the checkpointed state store (use the RocksDB provider
-    for large key sets); a restart resumes with them, so no key is emitted twice.
+    The seen keys live in the checkpointed state store, on disk, so their number is not
+    bound by memory; a restart resumes with them, so no key is emitted twice.
     """
     stream = spark.readStream.schema(schema).parquet(source)
-    run(stream.dropDuplicates([key]).writeStream.outputMode("append").format("parquet").option("path", sink),
-        checkpoint)
+    with state_on_disk(spark):
+        run(stream.dropDuplicates([key]).writeStream.outputMode("append").format("parquet").option("path", sink),
+            checkpoint)
 
 
 # ---------------------------------------------------------------- silver

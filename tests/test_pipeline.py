@@ -1,4 +1,5 @@
 import os
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -86,6 +87,30 @@ def test_land_directory_is_idempotent_and_keeps_other_files(spark):
     assert got == [("a.parquet", 0), ("a.parquet", 1), ("a.parquet", 2), ("b.parquet", 0), ("old.parquet", 0)]
 
 
+def test_every_landed_file_is_written_by_tasks_of_its_own(spark):
+    src, root = scratch_dir(spark, "local"), scratch_dir(spark, "lake")
+    rows = {f"é {n}.parquet": [(n, None), (n, "x"), (n, "x"), (None, None)] for n in range(12)} | {"none.parquet": []}
+    for name, some in rows.items():
+        _single(spark, spark.createDataFrame(some, "k bigint, v string"), f"{src}/{name}")
+    landed = spark.read.parquet(files.land_directory(spark, src, root))
+    got = Counter((r.source_file, r.k, r.v) for r in landed.collect())
+    assert got == Counter((name, *row) for name, some in rows.items() for row in some)
+    tasks = {path.rsplit("/", 1)[1][:len("part-00000")] for path in landed.inputFiles()}
+    assert len(tasks) == len(landed.inputFiles()) == 12
+
+
+def test_landed_rows_are_not_sorted(spark):
+    spark.sql(f"CREATE TABLE landed (k BIGINT, source_file STRING) USING parquet PARTITIONED BY (source_file) "
+              f"LOCATION '{scratch_dir(spark, 'landed')}'")
+    write, name = "EXPLAIN INSERT INTO landed SELECT id, string(id) FROM range(9)", "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(name)
+    assert "Sort" in spark.sql(write).first()[0]
+    with files.one_file_per_task(spark):
+        assert "Sort" not in spark.sql(write).first()[0]
+    assert spark.conf.get(name) == before
+    spark.sql("DROP TABLE landed")
+
+
 def test_chunks_are_moved_between_tasks_as_raw_lines(spark, monkeypatch):
     """Every chunk holds its rows in file order, and fields are parsed only where they are written."""
     text = [f"{k};{k * 2.5};n{k}" if k % 7 else "broken" for k in range(1, 400)]

silver_incremental_stream: clean each batch in compiled methods

Symptom: Writing the fact rows takes most of the stream's CPU time, as the cleaning chain is one method too large for the JVM to compile, so it is interpreted.
Evidence: On 1 million registrations the two jobs that write fact rows took 43 JVM CPU seconds (22 and 21).
Fix: The stream writes its groups with wide projections split into several methods, as the batch jobs do.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1653 -> 1194 s, shuffle 3.64 -> 3.64 GB, spill 0.00 -> 0.00 GB, read 3.41 -> 1.80 GB, longest task 33 -> 17 s, peak JVM execution memory of a task 319 -> 319 MB; at 6 GB of input CPU 8303 -> 5701 s, shuffle 21.88 -> 21.88 GB, spill 21.33 -> 21.33 GB, read 20.45 -> 10.81 GB, longest task 51 -> 41 s, peak JVM execution memory of a task 1309 -> 1309 MB; with hot keys, at 1 GB of input CPU 1648 -> 1165 s, shuffle 3.66 -> 3.66 GB, spill 0.00 -> 0.00 GB, read 3.41 -> 1.80 GB, longest task 33 -> 17 s, peak JVM execution memory of a task 319 -> 319 MB.

@@ -24,6 +24,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from lakeforge import presets
 from lakeforge.operators.cleaning import silver_transform
 from lakeforge.operators.ordering import with_line_numbers
+from lakeforge.sinks.files import wide_projections
 from lakeforge.sources import exports
 from lakeforge.sources.paths import decoded
 from lakeforge.sources.scratch import materialize
@@ -128,10 +129,11 @@ def silver_stream(spark: SparkSession, watch: str, schema: T.StructType, silver:
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         clean = silver_transform(batch)
-        for group, cols in groups.items():
-            keep = [c for c in cols if c in clean.columns]
-            if keep:
-                _replace_by_source(clean.select(*keep, "source_stem"), f"{silver}/{group}", "source_stem")
+        with wide_projections(batch.sparkSession):
+            for group, cols in groups.items():
+                keep = [c for c in cols if c in clean.columns]
+                if keep:
+                    _replace_by_source(clean.select(*keep, "source_stem"), f"{silver}/{group}", "source_stem")
 
     run(stream.writeStream.foreachBatch(write_batch), checkpoint)
 

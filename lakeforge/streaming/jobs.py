silver_incremental_stream: do not read the answer sheets

Symptom: Each silver group's write reads all columns of the new chunks, also the answer sheets and keys that cleaning drops.
Evidence: On 1 million registrations the query reads 6.0 million rows, 2 million of them for the two groups, and takes 1071 CPU seconds a GB.
Fix: The stream drops these columns before its batches, so the Parquet scans skip them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1653 -> 1194 s, shuffle 3.64 -> 3.64 GB, spill 0.00 -> 0.00 GB, read 3.41 -> 1.80 GB, longest task 33 -> 17 s, peak JVM execution memory of a task 319 -> 319 MB; at 6 GB of input CPU 8303 -> 5701 s, shuffle 21.88 -> 21.88 GB, spill 21.33 -> 21.33 GB, read 20.45 -> 10.81 GB, longest task 51 -> 41 s, peak JVM execution memory of a task 1309 -> 1309 MB; with hot keys, at 1 GB of input CPU 1648 -> 1165 s, shuffle 3.66 -> 3.66 GB, spill 0.00 -> 0.00 GB, read 3.41 -> 1.80 GB, longest task 33 -> 17 s, peak JVM execution memory of a task 319 -> 319 MB.

@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
 from lakeforge import presets
-from lakeforge.operators.cleaning import silver_transform
+from lakeforge.operators.cleaning import drop_columns, silver_transform
 from lakeforge.operators.ordering import with_line_numbers
 from lakeforge.sinks.files import wide_projections
 from lakeforge.sources import exports
@@ -126,6 +126,8 @@ def silver_stream(spark: SparkSession, watch: str, schema: T.StructType, silver:
     """
     stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(watch)
               .withColumn("source_stem", F.regexp_replace(decoded(F.col("_metadata.file_name")), r"\.parquet$", "")))
+    # Every group's write reads all columns of the batch, so those that cleaning drops are left out of the scan.
+    stream = drop_columns(stream)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         clean = silver_transform(batch)

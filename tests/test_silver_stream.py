@@ -44,3 +44,12 @@ def test_batches_are_cleaned_like_tables_in_compiled_methods(spark, data_dir, tm
         found = spark.read.parquet(f"{tmp_path}/silver/{group}")
         assert Counter(found.select(*cols).collect()) == Counter(clean.select(*cols).collect())
         assert {r[0] for r in found.select("source_stem").distinct().collect()} == {"chunk_0", "chunk_1"}
+
+
+def test_dropped_columns_are_not_read(spark, data_dir, tmp_path, monkeypatch):
+    rows = registrations(spark, f"{data_dir}/sf0.001").limit(5)
+    rows.write.parquet(f"{tmp_path}/watch")
+    seen, clean = [], jobs.silver_transform
+    monkeypatch.setattr(jobs, "silver_transform", lambda df: (seen.append(df.columns), clean(df))[1])
+    silver_stream(spark, f"{tmp_path}/watch", rows.schema, f"{tmp_path}/silver", f"{tmp_path}/checkpoint")
+    assert seen == [[c for c in rows.columns if c not in presets.DROPPED_COLUMNS] + ["source_stem"]]
